@@ -6,10 +6,14 @@ audit jobs, the stored warehouse tables `stored_dim_customer`, ..., `stored_cust
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.ordering import materialize
-from cartwheel.plans import approx, cleaning, features, marts, star, validation
+import os
+
+from cartwheel.plans import approx, cleaning, features, loading, marts, star, validation
+from cartwheel.sources import warehouse
 from cartwheel.sources import landing
 from cartwheel.sources.tables import landing as landing_tables
 from cartwheel.sources.tables import read_table, stored_warehouse
@@ -18,8 +22,12 @@ from cartwheel.sources.tables import read_table, stored_warehouse
 # Landing
 
 def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines, kept in Spark's cache: most jobs read them several times.
+
+    Spark's cache manager matches equal plans, so jobs over the same folder share one copy.
+    """
     lines, files = landing_tables(spark, base_dir)
-    return landing.landed_purchases(lines, files)
+    return landing.landed_purchases(lines, files).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def file_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +90,8 @@ def frequency_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(landed_lines(spark, base_dir))
+    """Clean rows, cached like the landed lines for the rollup, dimensions and fact."""
+    return cleaning.clean_transactions(landed_lines(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # Customer features
@@ -281,3 +290,29 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.validation_suite(read_table(spark, base_dir, "purchase_lines"), _stored(spark, base_dir))
+
+
+# Loads: raw snapshot, warehouse tables, full refresh
+
+def raw_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the catalog table raw.transactions with the landed lines and read it back."""
+    return warehouse.write_raw(landed_lines(spark, base_dir))
+
+
+def analytics_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check and write the analytics tables to the catalog namespace `analytics`."""
+    clean = clean_transactions(spark, base_dir)
+    feats = features.customer_features(materialize(features.customer_rollup(clean)))
+    return loading.analytics_load(clean, feats)
+
+
+def warehouse_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the analytics tables to the catalog and return customer_features as read back."""
+    analytics_load(spark, base_dir).collect()
+    return spark.table(f"{warehouse.ANALYTICS_NAMESPACE}.customer_features")
+
+
+def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full refresh into the folder `full_refresh` under the session's warehouse directory."""
+    out = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "full_refresh")
+    return loading.full_refresh(spark, base_dir, out)

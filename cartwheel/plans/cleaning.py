@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import age_group, freq_bucket, freq_ordinal, normalize_text, state_region, yes_no
-from cartwheel.operators.quantiles import medians, value_histogram
+from cartwheel.operators.quantiles import medians
 from cartwheel.schemas import FLAG_COLUMNS, INTEGER_COLUMNS, REQUIRED_TEXT_COLUMNS, TEXT_COLUMNS
 
 # Columns whose input rule a line must meet, in the order the rules are checked.
 RULE_COLUMNS = INTEGER_COLUMNS + FLAG_COLUMNS + REQUIRED_TEXT_COLUMNS
 
-# Most categories accepted before the median table is joined by shuffle instead of broadcast.
-MAX_BROADCAST_CATEGORIES = 100_000
+# Most categories whose medians are inlined in the plan; beyond that they are joined.
+MAX_LITERAL_CATEGORIES = 10_000
 
 
 class ImputationError(ValueError):
@@ -72,34 +72,53 @@ def with_flags(lines: DataFrame) -> DataFrame:
 def category_rating_medians(clean: DataFrame) -> DataFrame:
     """Per normalised category: exact median rating, rated lines and missing lines.
 
-    A (category, rating) histogram is built with a partial aggregation, then ranked; the
-    median of an even count is the mean of the two middle ratings.
+    One partial aggregation builds a (category, rating) histogram, missing ratings as their
+    own bucket; the counts and the median (the mean of the two middle ratings for an even
+    count) are read off that small table.
     """
     cats = clean.select(normalize_text("category").alias("category"), "review_rating")
-    counts = cats.groupBy("category").agg(
-        F.count("review_rating").alias("rated_lines"),
-        F.count_if(F.col("review_rating").isNull()).alias("missing_lines"))
-    med = medians(value_histogram(cats, ["category"], "review_rating"),
-                  ["category"], "review_rating", "median_rating")
+    hist = cats.groupBy("category", "review_rating").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = hist.groupBy("category").agg(
+        F.sum(F.when(F.col("review_rating").isNotNull(), F.col("cnt")).otherwise(0)).cast("long")
+        .alias("rated_lines"),
+        F.sum(F.when(F.col("review_rating").isNull(), F.col("cnt")).otherwise(0)).cast("long")
+        .alias("missing_lines"))
+    med = medians(hist.where(F.col("review_rating").isNotNull()), ["category"], "review_rating",
+                  "median_rating")
     return (counts.join(med.select("category", "median_rating"), "category", "left")
             .select("category", "median_rating", "rated_lines", "missing_lines"))
 
 
-def checked_medians(clean: DataFrame) -> DataFrame:
-    """The median table, read once and checked: fails naming a category that cannot impute.
+class CategoryMedians:
+    """Checked imputation medians, applied as a literal lookup when the table is small.
 
-    The table has one row per category, a bounded summary; it comes back as a small local
-    DataFrame so the lines are not aggregated twice.
+    The table has one row per category. Up to MAX_LITERAL_CATEGORIES rows it is read once and
+    inlined in the plan as a sorted map, so the lines are not aggregated twice and equal jobs
+    build equal plans (which lets Spark's cache match them). A larger table is joined.
     """
-    meds = category_rating_medians(clean)
-    rows = meds.limit(MAX_BROADCAST_CATEGORIES + 1).collect()
-    if len(rows) > MAX_BROADCAST_CATEGORIES:
-        bad = meds.where("missing_lines > 0 and median_rating is null").limit(20).collect()
-        _raise_unimputable(bad)
-        return meds
-    _raise_unimputable([r for r in rows if r.missing_lines > 0 and r.median_rating is None])
-    spark = clean.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, meds.schema))
+
+    def __init__(self, clean: DataFrame):
+        table = category_rating_medians(clean)
+        rows = table.limit(MAX_LITERAL_CATEGORIES + 1).collect()
+        if len(rows) <= MAX_LITERAL_CATEGORIES:
+            _raise_unimputable([r for r in rows if r.missing_lines > 0 and r.median_rating is None])
+            self.lookup = {r.category: r.median_rating for r in rows if r.median_rating is not None}
+            self.table = None
+        else:
+            _raise_unimputable(table.where("missing_lines > 0 and median_rating is null").limit(20).collect())
+            self.lookup = None
+            self.table = table
+
+    def fill(self, lines: DataFrame) -> DataFrame:
+        """Fill missing ratings by the line's normalised category; adds `imputed`."""
+        lines = lines.withColumn("imputed", F.col("review_rating").isNull())
+        if self.lookup is not None:
+            pairs = [x for k in sorted(self.lookup) for x in (F.lit(k), F.lit(self.lookup[k]))]
+            median = F.try_element_at(F.create_map(*pairs), F.col("category")) if pairs else F.lit(None)
+            return lines.withColumn("review_rating", F.coalesce("review_rating", median.cast("double")))
+        m = self.table.select("category", F.col("median_rating").alias("_median"))
+        return (lines.join(m, "category", "left")
+                .withColumn("review_rating", F.coalesce("review_rating", "_median")).drop("_median"))
 
 
 def _raise_unimputable(rows) -> None:
@@ -108,20 +127,11 @@ def _raise_unimputable(rows) -> None:
         raise ImputationError(f"no rating to impute missing ratings of category {names}")
 
 
-def impute_ratings(clean_normalized: DataFrame, meds: DataFrame) -> DataFrame:
-    """Fill missing ratings with the median of the line's normalised category; adds `imputed`."""
-    m = meds.select("category", F.col("median_rating").alias("_median"))
-    return (clean_normalized.join(m, "category", "left")
-            .withColumn("imputed", F.col("review_rating").isNull())
-            .withColumn("review_rating", F.coalesce("review_rating", "_median"))
-            .drop("_median"))
-
-
 def impute_rating(clean: DataFrame) -> DataFrame:
     """(file_name, line_no, category, review_rating, imputed) for every clean line."""
     norm = clean.select("file_name", "line_no", normalize_text("category").alias("category"),
                         "review_rating")
-    return impute_ratings(norm, checked_medians(clean)).select(
+    return CategoryMedians(clean).fill(norm).select(
         "file_name", "line_no", "category", "review_rating", "imputed")
 
 
@@ -134,15 +144,15 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_transactions(landed: DataFrame, meds: DataFrame | None = None) -> DataFrame:
+def clean_transactions(landed: DataFrame, meds: CategoryMedians | None = None) -> DataFrame:
     """Clean rows: flags, normalised text, imputed ratings, age band, region, frequency ordinal.
 
     Fails before returning rows if a missing rating cannot be imputed.
     """
     clean = clean_lines(landed)
-    meds = checked_medians(clean) if meds is None else meds
+    meds = CategoryMedians(clean) if meds is None else meds
     rows = with_flags(with_normalized_text(clean))
-    rows = impute_ratings(rows, meds).withColumns({
+    rows = meds.fill(rows).withColumns({
         "age_group": age_group(F.col("age")),
         "region": state_region(F.col("location")),
         "freq_ordinal": freq_ordinal(F.col("frequency_of_purchases")),

@@ -61,17 +61,15 @@ def dim_product(clean_rows: DataFrame) -> DataFrame:
     """Distinct (item, category) pairs numbered by first appearance."""
     first = _first_position(clean_rows, ["item_purchased", "category"])
     keyed = number_rows(first, ["_file", "_line"], "_sk")
-    return materialize(keyed.select(F.col("_sk").cast("int").alias("product_sk"),
-                                    "item_purchased", "category"))
+    return keyed.select(F.col("_sk").cast("int").alias("product_sk"), "item_purchased", "category")
 
 
 def dim_location(clean_rows: DataFrame) -> DataFrame:
     """Distinct normalised locations as states with their region, numbered by first appearance."""
     first = _first_position(clean_rows, ["location"])
     keyed = number_rows(first, ["_file", "_line"], "_sk")
-    return materialize(keyed.select(F.col("_sk").cast("int").alias("location_sk"),
-                                    F.col("location").alias("state"),
-                                    state_region(F.col("location")).alias("region")))
+    return keyed.select(F.col("_sk").cast("int").alias("location_sk"), F.col("location").alias("state"),
+                        state_region(F.col("location")).alias("region"))
 
 
 @dataclass

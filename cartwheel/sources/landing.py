@@ -40,15 +40,16 @@ def landed_purchases(purchase_lines: DataFrame, delivered_files: DataFrame) -> D
     """One row per (file_name, line_no) of an accepted file, values as landed.
 
     Re-deliveries and repeated landings collapse to one row; identical purchases on other
-    lines stay. A NaN rating becomes null. The result is hash-partitioned by file_name, so
-    later per-file work needs no further shuffle.
+    lines stay. A NaN rating becomes null. Copies of a line carry identical values, so the
+    de-duplication is a hash aggregation over whole rows. The result is hash-partitioned by
+    file_name, so later per-file work needs no further shuffle.
     """
     lines = purchase_lines.join(accepted_files(delivered_files), "file_name", "left_semi")
     return (lines
             .withColumn("review_rating", F.nanvl("review_rating", F.lit(None).cast("double")))
             .select(*LINE_COLUMNS)
             .repartition("file_name")
-            .dropDuplicates(["file_name", "line_no"]))
+            .distinct())
 
 
 def redelivery_audit(purchase_lines: DataFrame, delivered_files: DataFrame) -> DataFrame:
