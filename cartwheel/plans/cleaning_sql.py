@@ -67,9 +67,11 @@ _LINE_COLS = ("file_name, line_no, customer_id, age, gender, item_purchased, cat
               "previous_purchases, payment_method, frequency_of_purchases, store_note")
 
 LANDED_PURCHASES = f"""
-SELECT DISTINCT ON (file_name, line_no) {_LINE_COLS}
-FROM purchase_lines
-WHERE file_name IN (SELECT file_name FROM ({FILE_HEADER_CHECK}) WHERE accepted)
+SELECT {_LINE_COLS} FROM (
+  SELECT DISTINCT ON (file_name, line_no) *
+  FROM purchase_lines
+  WHERE file_name IN (SELECT file_name FROM ({FILE_HEADER_CHECK}) WHERE accepted)
+  ORDER BY file_name, line_no, received_at, delivery_id)
 """
 
 _RULES = [("customer_id", "customer_id IS NULL"),

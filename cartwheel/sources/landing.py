@@ -36,20 +36,30 @@ def accepted_files(delivered_files: DataFrame) -> DataFrame:
     return file_header_check(delivered_files).where("accepted").select("file_name")
 
 
+def earliest_copies(lines: DataFrame) -> DataFrame:
+    """One row per (file_name, line_no): the copy of the line's earliest delivery.
+
+    Copies landed by one delivery are identical; a later re-delivery of the file may differ,
+    and the earliest delivery (received_at, then delivery_id) wins, as it does for headers.
+    A NaN rating becomes null. Partitioned by file_name, so later per-file work needs no
+    further shuffle.
+    """
+    values = [c for c in LINE_COLUMNS if c not in ("file_name", "line_no")]
+    first = (lines.repartition("file_name").groupBy("file_name", "line_no")
+             .agg(F.min(F.struct("received_at", "delivery_id", *values)).alias("_c")))
+    return first.select("file_name", "line_no", *[
+        F.nanvl(F.col(f"_c.{c}"), F.lit(None).cast("double")).alias(c) if c == "review_rating"
+        else F.col(f"_c.{c}").alias(c) for c in values])
+
+
 def landed_purchases(purchase_lines: DataFrame, delivered_files: DataFrame) -> DataFrame:
     """One row per (file_name, line_no) of an accepted file, values as landed.
 
-    Re-deliveries and repeated landings collapse to one row; identical purchases on other
-    lines stay. A NaN rating becomes null. Copies of a line carry identical values, so the
-    de-duplication is a hash aggregation over whole rows. The result is hash-partitioned by
-    file_name, so later per-file work needs no further shuffle.
+    Re-deliveries and repeated landings collapse to one row (the earliest delivery's copy);
+    identical purchases on other lines stay.
     """
     lines = purchase_lines.join(accepted_files(delivered_files), "file_name", "left_semi")
-    return (lines
-            .withColumn("review_rating", F.nanvl("review_rating", F.lit(None).cast("double")))
-            .select(*LINE_COLUMNS)
-            .repartition("file_name")
-            .distinct())
+    return earliest_copies(lines)
 
 
 def redelivery_audit(purchase_lines: DataFrame, delivered_files: DataFrame) -> DataFrame:
