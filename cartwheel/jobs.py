@@ -89,16 +89,47 @@ def frequency_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.frequency_buckets(landed_lines(spark, base_dir))
 
 
+# Intermediates shared by the jobs of one session: (application, kind) -> [(input, value)].
+# An entry is reused only for an input plan with the same semantics (same tables, same
+# steps), so every job still reads exactly what it would compute on its own.
+_SHARED: dict[tuple[str, str], list[tuple[DataFrame, object]]] = {}
+_SHARED_PER_KIND = 4
+
+
+def _shared(source: DataFrame, kind: str, build):
+    key = (source.sparkSession.sparkContext.applicationId, kind)
+    entries = _SHARED.setdefault(key, [])
+    for df, value in entries:
+        if df.sameSemantics(source):
+            return value
+    value = build()
+    entries.append((source, value))
+    if len(entries) > _SHARED_PER_KIND:
+        entries.pop(0)
+    return value
+
+
 def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean rows, cached like the landed lines for the rollup, dimensions and fact."""
-    return cleaning.clean_transactions(landed_lines(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = landed_lines(spark, base_dir)
+    meds = _shared(landed, "medians", lambda: cleaning.CategoryMedians(cleaning.clean_lines(landed)))
+    return cleaning.clean_transactions(landed, meds).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # Customer features
 
+def _rollup(clean: DataFrame) -> DataFrame:
+    return _shared(clean, "rollup", lambda: materialize(features.customer_rollup(clean)))
+
+
+def _features(clean: DataFrame) -> DataFrame:
+    return _shared(clean, "features", lambda: features.customer_features(_rollup(clean))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def customer_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-customer rollup, written once to the checkpoint folder for reuse."""
-    return materialize(features.customer_rollup(clean_transactions(spark, base_dir)))
+    return _rollup(clean_transactions(spark, base_dir))
 
 
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,7 +174,7 @@ def rfm_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.customer_features(customer_rollup(spark, base_dir))
+    return _features(clean_transactions(spark, base_dir))
 
 
 def engagement_tier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,8 +187,16 @@ def feature_segment_distribution(spark: SparkSession, base_dir: str) -> DataFram
 
 # Star schema
 
+def _built_star(clean: DataFrame) -> star.Star:
+    def build() -> star.Star:
+        built = star.build_star(clean)
+        built.fact_with_source = built.fact_with_source.persist(StorageLevel.MEMORY_AND_DISK)
+        return built
+    return _shared(clean, "star", build)
+
+
 def _star(spark: SparkSession, base_dir: str) -> star.Star:
-    return star.build_star(clean_transactions(spark, base_dir))
+    return _built_star(clean_transactions(spark, base_dir))
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,16 +221,14 @@ def fact_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = clean_transactions(spark, base_dir)
-    feats = features.customer_features(materialize(features.customer_rollup(clean)))
-    return star.load_reconciliation(clean, star.build_star(clean), feats)
+    return star.load_reconciliation(clean, _built_star(clean), _features(clean))
 
 
 def file_load_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines, files = landing_tables(spark, base_dir)
-    landed = landing.landed_purchases(lines, files)
-    clean = cleaning.clean_transactions(landed)
+    _, files = landing_tables(spark, base_dir)
+    landed = landed_lines(spark, base_dir)
     return star.file_load_status(landing.file_header_check(files), landed,
-                                 cleaning.bad_row_quarantine(landed), star.build_star(clean))
+                                 cleaning.bad_row_quarantine(landed), _star(spark, base_dir))
 
 
 # Reports over the star built from clean rows
@@ -226,8 +263,7 @@ def shipping_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = clean_transactions(spark, base_dir)
-    feats = features.customer_features(materialize(features.customer_rollup(clean)))
-    return marts.segment_revenue(star.build_star(clean), feats)
+    return marts.segment_revenue(_built_star(clean), _features(clean))
 
 
 # Approximate statistics
@@ -302,8 +338,7 @@ def raw_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def analytics_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check and write the analytics tables to the catalog namespace `analytics`."""
     clean = clean_transactions(spark, base_dir)
-    feats = features.customer_features(materialize(features.customer_rollup(clean)))
-    return loading.analytics_load(clean, feats)
+    return loading.analytics_load(clean, _features(clean))
 
 
 def warehouse_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

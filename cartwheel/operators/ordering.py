@@ -28,15 +28,27 @@ def first_in_order(order: Sequence[str], values: Sequence[str], skip_null: str |
     return F.min(packed).alias(alias)
 
 
+# Inputs up to this many rows are numbered by one window in one task.
+SMALL_ROWS = 100_000
+
+
+def _is_small(df: DataFrame, small_rows: int) -> bool:
+    return small_rows > 0 and df.limit(small_rows + 1).count() <= small_rows
+
+
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add `name` = 1..n following `order`, which must be unique per row.
 
-    Range-partitions by `order` so each partition holds one contiguous key range, fixes each
-    row's partition and position with a reliable checkpoint (so recomputation after a lost
-    executor cannot change them), then adds the row counts of all earlier partitions. Only
-    one row per partition reaches the offset table, which is broadcast.
+    An input of at most `small_rows` rows (checked by counting) is numbered by a single
+    window. A larger one is range-partitioned by `order` so each partition holds one
+    contiguous key range; each row's partition and position are fixed with a reliable
+    checkpoint (so recomputation after a lost executor cannot change them), then the row
+    counts of all earlier partitions are added. Only one row per partition reaches the
+    offset table, which is broadcast.
     """
+    if _is_small(df, small_rows):
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -56,12 +68,16 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
 
 
 def block_offsets(blocks: DataFrame, order: Sequence[str], size: str, name: str = "offset",
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add `name` = the total `size` of all blocks before each block in `order`.
 
     Used to give dense numbers to rows grouped in ordered blocks (for example files): a row's
-    number is its block's offset plus its position inside the block.
+    number is its block's offset plus its position inside the block. Small block tables use
+    one window; larger ones the range-partitioned scheme of `number_rows`.
     """
+    if _is_small(blocks, small_rows):
+        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return blocks.withColumn(name, F.coalesce(F.sum(size).over(before), F.lit(0)).cast("long"))
     spark = blocks.sparkSession
     ensure_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -72,12 +72,13 @@ def with_flags(lines: DataFrame) -> DataFrame:
 def category_rating_medians(clean: DataFrame) -> DataFrame:
     """Per normalised category: exact median rating, rated lines and missing lines.
 
-    One partial aggregation builds a (category, rating) histogram, missing ratings as their
-    own bucket; the counts and the median (the mean of the two middle ratings for an even
-    count) are read off that small table.
+    One partial aggregation builds a (raw category, rating) histogram, missing ratings as
+    their own bucket; categories are normalised on that small table and merged. The counts
+    and the median (the mean of the two middle ratings for an even count) are read off it.
     """
-    cats = clean.select(normalize_text("category").alias("category"), "review_rating")
-    hist = cats.groupBy("category", "review_rating").agg(F.count(F.lit(1)).alias("cnt"))
+    raw = clean.groupBy("category", "review_rating").agg(F.count(F.lit(1)).alias("cnt"))
+    hist = (raw.withColumn("category", normalize_text("category"))
+            .groupBy("category", "review_rating").agg(F.sum("cnt").alias("cnt")))
     counts = hist.groupBy("category").agg(
         F.sum(F.when(F.col("review_rating").isNotNull(), F.col("cnt")).otherwise(0)).cast("long")
         .alias("rated_lines"),

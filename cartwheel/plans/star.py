@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import age_group, state_region, to_decimal_like_database
 from cartwheel.operators.joins import broadcast_if_small, heavy_keys, hot_key_join
-from cartwheel.operators.ordering import block_offsets, first_in_order, materialize, number_rows
+from cartwheel.operators.ordering import block_offsets, first_in_order, number_rows
 
 # The season dimension is fixed: name, key and sort order.
 SEASONS: list[tuple[int, str, int]] = [(1, "Winter", 1), (2, "Spring", 2), (3, "Summer", 3), (4, "Fall", 4)]
@@ -40,7 +40,7 @@ def dim_customer_with_counts(clean_rows: DataFrame) -> DataFrame:
               "frequency_of_purchases", "freq_ordinal"]
     first = _first_position(clean_rows, ["customer_id"], values)
     keyed = number_rows(first, ["_file", "_line"], "_sk")
-    return materialize(keyed.select(
+    return (keyed.select(
         F.col("_sk").cast("int").alias("customer_sk"),
         F.col("customer_id").cast("long").alias("customer_id"),
         F.col("age").cast("int").alias("age"),
@@ -116,7 +116,7 @@ def build_star(clean_rows: DataFrame) -> Star:
     in_file = Window.partitionBy("file_name").orderBy("line_no")
     rows = rows.withColumn("_in_file", F.row_number().over(in_file))
     per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = materialize(block_offsets(per_file, ["file_name"], "_n", "_file_offset"))
+    offsets = block_offsets(per_file, ["file_name"], "_n", "_file_offset")
     rows = (rows.join(broadcast_if_small(offsets.select("file_name", "_file_offset")), "file_name")
             .withColumn("transaction_sk", F.col("_file_offset") + F.col("_in_file")))
 

@@ -16,20 +16,22 @@ def test_number_rows_is_dense_and_ordered(spark):
     keys = [(f"f{random.Random(i).randint(0, 30):03d}", i) for i in range(500)]
     random.Random(1).shuffle(keys)
     df = spark.createDataFrame(keys, "file string, line bigint").repartition(7)
-    got = {(r.file, r.line): r.n for r in number_rows(df, ["file", "line"], "n", num_partitions=5).collect()}
     expected = {k: i + 1 for i, k in enumerate(sorted(keys))}
-    assert got == expected
+    for small_rows in (0, 1000):
+        numbered = number_rows(df, ["file", "line"], "n", num_partitions=5, small_rows=small_rows)
+        assert {(r.file, r.line): r.n for r in numbered.collect()} == expected
 
 
 def test_block_offsets(spark):
     blocks = [(f"b{i:02d}", random.Random(i).randint(0, 9)) for i in range(40)]
     df = spark.createDataFrame(blocks, "name string, size long").repartition(3)
-    got = {r.name: r.offset for r in block_offsets(df, ["name"], "size", num_partitions=4).collect()}
     running, expected = 0, {}
     for name, size in sorted(blocks):
         expected[name] = running
         running += size
-    assert got == expected
+    for small_rows in (0, 1000):
+        got = block_offsets(df, ["name"], "size", num_partitions=4, small_rows=small_rows)
+        assert {r.name: r.offset for r in got.collect()} == expected
 
 
 def test_linear_quantiles_match_numpy(spark):
