@@ -32,12 +32,13 @@ def first_in_order(order: Sequence[str], values: Sequence[str], skip_null: str |
 SMALL_ROWS = 100_000
 
 
-def _is_small(df: DataFrame, small_rows: int) -> bool:
-    return small_rows > 0 and df.limit(small_rows + 1).count() <= small_rows
+def _is_small(df: DataFrame, small_rows: int | None) -> bool:
+    limit = SMALL_ROWS if small_rows is None else small_rows
+    return limit > 0 and df.limit(limit + 1).count() <= limit
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
-                num_partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+                num_partitions: int | None = None, small_rows: int | None = None) -> DataFrame:
     """Add `name` = 1..n following `order`, which must be unique per row.
 
     An input of at most `small_rows` rows (checked by counting) is numbered by a single
@@ -68,7 +69,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
 
 
 def block_offsets(blocks: DataFrame, order: Sequence[str], size: str, name: str = "offset",
-                  num_partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+                  num_partitions: int | None = None, small_rows: int | None = None) -> DataFrame:
     """Add `name` = the total `size` of all blocks before each block in `order`.
 
     Used to give dense numbers to rows grouped in ordered blocks (for example files): a row's

@@ -76,3 +76,15 @@ def test_minmax_scale_constant_column_is_zero(spark):
     df = spark.createDataFrame([(1, 5.0, 2.0), (2, 5.0, 4.0), (3, 5.0, 3.0)], "id long, c double, x double")
     rows = {r.id: (r.cs, r.xs) for r in minmax_scale(df, ["c", "x"], ["cs", "xs"]).collect()}
     assert rows == {1: (0.0, 0.0), 2: (0.0, 100.0), 3: (0.0, 50.0)}
+
+
+def test_quantiles_of_large_histograms_use_distributed_offsets(spark, monkeypatch):
+    from cartwheel.operators import ordering
+    monkeypatch.setattr(ordering, "SMALL_ROWS", 0)
+    values = list(range(1, 302)) + [7, 7, 7]
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 2 * v) for v in range(1, 41)],
+                               "g string, v bigint")
+    rows = {r.g: r for r in linear_quantiles(value_histogram(df, ["g"], "v"), ["g"], "v", [0.25, 0.5, 0.9],
+                                              ["q1", "q2", "q9"]).collect()}
+    assert [rows["a"].q1, rows["a"].q2, rows["a"].q9] == list(np.percentile(values, [25, 50, 90]))
+    assert [rows["b"].q1, rows["b"].q2, rows["b"].q9] == list(np.percentile([2 * v for v in range(1, 41)], [25, 50, 90]))
