@@ -61,16 +61,21 @@ def yes_no_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.with_flags(landed_lines(spark, base_dir)).select("file_name", "line_no", *FLAG_COLUMNS)
 
 
+def _medians(landed: DataFrame) -> cleaning.CategoryMedians:
+    return _shared(landed, "medians", lambda: cleaning.CategoryMedians(cleaning.clean_lines(landed)))
+
+
 def category_rating_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.category_rating_medians(cleaning.clean_lines(landed_lines(spark, base_dir)))
+    return _medians(landed_lines(spark, base_dir)).report()
 
 
 def impute_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.impute_rating(cleaning.clean_lines(landed_lines(spark, base_dir)))
+    landed = landed_lines(spark, base_dir)
+    return cleaning.impute_rating(cleaning.clean_lines(landed), _medians(landed))
 
 
 def rating_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.rating_null_profile(landed_lines(spark, base_dir))
+    return cleaning.rating_null_profile(landed_lines(spark, base_dir), clean_transactions(spark, base_dir))
 
 
 def age_group(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,8 +117,7 @@ def _shared(source: DataFrame, kind: str, build):
 def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean rows, cached like the landed lines for the rollup, dimensions and fact."""
     landed = landed_lines(spark, base_dir)
-    meds = _shared(landed, "medians", lambda: cleaning.CategoryMedians(cleaning.clean_lines(landed)))
-    return cleaning.clean_transactions(landed, meds).persist(StorageLevel.MEMORY_AND_DISK)
+    return cleaning.clean_transactions(landed, _medians(landed)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # Customer features

@@ -101,15 +101,24 @@ class CategoryMedians:
     def __init__(self, clean: DataFrame):
         table = category_rating_medians(clean)
         rows = table.limit(MAX_LITERAL_CATEGORIES + 1).collect()
+        self.spark, self.schema = clean.sparkSession, table.schema
         if len(rows) <= MAX_LITERAL_CATEGORIES:
+            self.rows = sorted(rows, key=lambda r: (r.category is None, r.category or ""))
             _raise_unimputable([r for r in rows if r.missing_lines > 0 and r.median_rating is None])
             self.lookup = {r.category: r.median_rating for r in rows if r.median_rating is not None}
             self.table = None
         else:
             _raise_unimputable(table.where("missing_lines > 0 and median_rating is null").limit(20).collect())
             self.lookup = None
+            self.rows = None
             self.table = table
 
+    def report(self) -> DataFrame:
+        """The median table: category, median_rating, rated_lines, missing_lines."""
+        if self.table is not None:
+            return self.table
+        return self.spark.createDataFrame(self.rows, self.schema)
+
     def fill(self, lines: DataFrame) -> DataFrame:
         """Fill missing ratings by the line's normalised category; adds `imputed`."""
         lines = lines.withColumn("imputed", F.col("review_rating").isNull())
@@ -128,11 +137,12 @@ def _raise_unimputable(rows) -> None:
         raise ImputationError(f"no rating to impute missing ratings of category {names}")
 
 
-def impute_rating(clean: DataFrame) -> DataFrame:
+def impute_rating(clean: DataFrame, meds: CategoryMedians | None = None) -> DataFrame:
     """(file_name, line_no, category, review_rating, imputed) for every clean line."""
     norm = clean.select("file_name", "line_no", normalize_text("category").alias("category"),
                         "review_rating")
-    return CategoryMedians(clean).fill(norm).select(
+    meds = CategoryMedians(clean) if meds is None else meds
+    return meds.fill(norm).select(
         "file_name", "line_no", "category", "review_rating", "imputed")
 
 
@@ -161,12 +171,13 @@ def clean_transactions(landed: DataFrame, meds: CategoryMedians | None = None) -
     return rows.select(*CLEAN_COLUMNS)
 
 
-def rating_null_profile(landed: DataFrame) -> DataFrame:
+def rating_null_profile(landed: DataFrame, clean_rows: DataFrame | None = None) -> DataFrame:
     """One row: clean lines, missing ratings before imputation, nulls left after it (must be 0)."""
     clean = clean_lines(landed)
     before = clean.agg(F.count(F.lit(1)).alias("clean_lines"),
                        F.count_if(F.col("review_rating").isNull()).alias("null_before")).first()
-    after = clean_transactions(landed).agg(
+    rows = clean_transactions(landed) if clean_rows is None else clean_rows
+    after = rows.agg(
         F.count_if(F.col("review_rating").isNull()).alias("n")).first().n
     if after:
         raise ImputationError(f"{after} ratings are still null after imputation")
