@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import age_group, freq_bucket, freq_ordinal, normalize_text, state_region, yes_no
+from cartwheel.operators.ordering import materialize
 from cartwheel.operators.quantiles import medians
 from cartwheel.schemas import FLAG_COLUMNS, INTEGER_COLUMNS, REQUIRED_TEXT_COLUMNS, TEXT_COLUMNS
 
@@ -77,8 +78,8 @@ def category_rating_medians(clean: DataFrame) -> DataFrame:
     and the median (the mean of the two middle ratings for an even count) are read off it.
     """
     raw = clean.groupBy("category", "review_rating").agg(F.count(F.lit(1)).alias("cnt"))
-    hist = (raw.withColumn("category", normalize_text("category"))
-            .groupBy("category", "review_rating").agg(F.sum("cnt").alias("cnt")))
+    hist = materialize(raw.withColumn("category", normalize_text("category"))
+                       .groupBy("category", "review_rating").agg(F.sum("cnt").alias("cnt")))
     counts = hist.groupBy("category").agg(
         F.sum(F.when(F.col("review_rating").isNotNull(), F.col("cnt")).otherwise(0)).cast("long")
         .alias("rated_lines"),
