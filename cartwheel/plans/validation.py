@@ -63,19 +63,15 @@ def _with_orphan_flags(fact: DataFrame, warehouse: Mapping[str, DataFrame]) -> D
 def unresolved_keys(fact: DataFrame, warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Four rows (key_column, null_keys, orphan_keys): fact rows with a null or dangling key.
 
-    Orphans are counted on the fact reduced to one row per key value, never row by row.
+    Orphans of all four keys are counted in one pass over the fact, reduced to one row per
+    key value before the anti-join, never row by row.
     """
     nulls = fact.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k, _ in FACT_KEYS]).first()
-    parts = []
-    for k, dim in FACT_KEYS:
-        orphans = checks.missing_reference_count(fact, k, warehouse[dim], k)
-        parts.append(orphans.select(F.lit(k).alias("key_column"),
-                                    F.lit(nulls[k]).cast("long").alias("null_keys"),
-                                    F.col("n").alias("orphan_keys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    orphans = checks.missing_reference_counts(fact, [(k, warehouse[dim], k) for k, dim in FACT_KEYS])
+    null_rows = fact.sparkSession.createDataFrame([(k, nulls[k]) for k, _ in FACT_KEYS],
+                                                  "key_column string, null_keys bigint")
+    return null_rows.join(orphans, "key_column").select(
+        "key_column", "null_keys", F.col("n").alias("orphan_keys"))
 
 
 def orphan_fact_rows(fact: DataFrame, warehouse: Mapping[str, DataFrame]) -> DataFrame:
