@@ -94,15 +94,16 @@ def frequency_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.frequency_buckets(landed_lines(spark, base_dir))
 
 
-# Intermediates shared by the jobs of one session: (application, kind) -> [(input, value)].
+# Intermediates shared by the jobs of one session: (application, session, kind) -> [(input, value)].
 # An entry is reused only for an input plan with the same semantics (same tables, same
 # steps), so every job still reads exactly what it would compute on its own.
-_SHARED: dict[tuple[str, str], list[tuple[DataFrame, object]]] = {}
+_SHARED: dict[tuple[str, int, str], list[tuple[DataFrame, object]]] = {}
 _SHARED_PER_KIND = 4
 
 
 def _shared(source: DataFrame, kind: str, build):
-    key = (source.sparkSession.sparkContext.applicationId, kind)
+    session = source.sparkSession
+    key = (session.sparkContext.applicationId, id(session), kind)
     entries = _SHARED.setdefault(key, [])
     for df, value in entries:
         if df.sameSemantics(source):
