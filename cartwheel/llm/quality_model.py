@@ -21,11 +21,12 @@ FIT, JUNK, TOXIC, NONE = 0, 1, 2, 3
 #: Words that insult a reader.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 STEM = 5  # bytes of a word that are also taken as a feature
-CELLS = 1 << 17  # hashed words
 SHAPES = 1 << 9  # kinds of word: capitals, digits, last character, same as the word before
 TRAINING_DOCUMENTS = 4_000  # upper bound of the sample that the scorer is trained on
-ROUNDS = 40
-STEP = 12.0  # large, as a few telling words must outweigh a long text
+ROUNDS = 150
+STEP = 0.5
+KEPT_FROM = 0.8  # probability of being fit
+SURPRISE = 5.0  # deviations above chance from which a cell tells something
 
 
 def _word_keys(words: list[str]) -> np.ndarray:
@@ -79,12 +80,19 @@ class _Measured:
             vote(marked + capitals + again > 0.25, marked + capitals + again < 0.1, JUNK),
             *(vote(found, ~found, TOXIC) for found in insults)], axis=1).astype(np.int8)
 
-    def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row, cell, weight): words and shapes of each text, scaled by the root of its length."""
-        words, stems = ((keys % np.uint64(CELLS)).astype(np.int64) for keys in (self.keys, self.stems))
-        cells = np.concatenate([words, stems, CELLS + self.shape])
-        rows = np.concatenate([self.row] * 3)
-        return rows, cells, (1 / np.sqrt(np.maximum(self.count, 1)))[rows]
+    def hashed(self) -> tuple[np.ndarray, np.ndarray]:
+        """(row, cell) of every word and word beginning, hashed to 32 bits."""
+        return np.concatenate([self.row, self.row]), np.concatenate([self.keys >> np.uint64(32), self.stems & np.uint64(0xFFFFFFFF)]).astype(np.int64)
+
+    def features(self, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, feature, weight): the telling cells that each text holds, then shares of word shapes."""
+        rows, cells = self.hashed()
+        at = np.searchsorted(telling, cells)
+        known = np.append(telling, -1)[at] == cells
+        rows, cells = np.divmod(np.unique(rows[known] * (len(telling) + 1) + at[known]), len(telling) + 1)
+        share = 1 / np.maximum(self.count, 1)[self.row]
+        return (np.concatenate([rows, self.row]), np.concatenate([cells, len(telling) + self.shape]),
+                np.concatenate([np.ones(len(rows)), 10 * share]))
 
 
 def trusted(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -121,23 +129,42 @@ def _scores(features: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, wei
     return np.stack([np.bincount(rows, weights=w[cells] * scale, minlength=count) for w in weights[:, :-1]], axis=1) + weights[:, -1]
 
 
-def trained(texts: pa.RecordBatch, target: np.ndarray) -> np.ndarray:
-    """Weights (class, cell) of the linear scorer, the last one a constant, by adaptive gradient steps."""
-    parts, done = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))], 0
+def telling_cells(rows: np.ndarray, cells: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Cells held by clearly more junk or toxic texts than chance would give."""
+    distinct, which = np.unique(cells, return_inverse=True)
+    rows, which = np.divmod(np.unique(rows.astype(np.int64) * len(distinct) + which), max(len(distinct), 1))
+    texts = np.bincount(which, minlength=len(distinct))
+    chosen = np.zeros(len(distinct), bool)
+    for k in (JUNK, TOXIC):
+        held, expected = np.bincount(which, weights=target[rows, k], minlength=len(distinct)), texts * target[:, k].mean()
+        chosen |= (held >= 3) & (held - expected > SURPRISE * np.sqrt(expected + 0.1))
+    return distinct[chosen]
+
+
+def trained(texts: pa.RecordBatch, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Telling cells, and weights (class, feature) of the linear scorer with a constant at the end."""
+    held, done = [(np.zeros(0, np.int32), np.zeros(0, np.int64))], 0
+    for part in small_parts(texts, "text"):
+        rows, cells = _Measured(part["text"]).hashed()
+        held.append(((rows + done).astype(np.int32), cells))
+        done += len(part)
+    telling = telling_cells(*map(np.concatenate, zip(*held)), target) if done else np.zeros(0, np.int64)
+    parts, done = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
     for part in small_parts(texts, "text"):
-        rows, cells, scale = _Measured(part["text"]).features()
-        parts.append(((rows + done).astype(np.int32), cells.astype(np.int32), scale.astype(np.float32)))
+        rows, cells, scale = _Measured(part["text"]).features(telling)
+        pairs, which = np.unique(rows * (len(telling) + SHAPES) + cells, return_inverse=True)
+        parts.append((pairs // (len(telling) + SHAPES) + done, pairs % (len(telling) + SHAPES), np.bincount(which, weights=scale)))
         done += len(part)
     rows, cells, scale = features = tuple(map(np.concatenate, zip(*parts)))
-    weights = np.zeros((3, CELLS + SHAPES + 1))
+    weights = np.zeros((3, len(telling) + SHAPES + 1))
     seen = np.full_like(weights, 1e-6)
     for _ in range(ROUNDS):
         error = (_softmax(_scores(features, done, weights)) - target) / max(done, 1)
         for k in range(3):
-            slope = np.append(np.bincount(cells, weights=error[rows, k] * scale, minlength=CELLS + SHAPES), error[:, k].sum())
+            slope = np.append(np.bincount(cells, weights=error[rows, k] * scale, minlength=len(telling) + SHAPES), error[:, k].sum())
             seen[k] += slope**2
             weights[k] -= STEP * slope / np.sqrt(seen[k])
-    return weights.astype(np.float32)
+    return telling, weights
 
 
 def _voting(batches):
@@ -148,17 +175,18 @@ def _voting(batches):
             yield pa.RecordBatch.from_arrays([part["id"], part["tie"], pa.array(pattern, pa.string())], names=["id", "tie", "votes"])
 
 
-def _scoring(weights: np.ndarray):
+def _scoring(telling: np.ndarray, weights: np.ndarray):
     def score(batches):
         for batch in batches:
             for part in small_parts(batch, "text"):
-                p = _softmax(_scores(_Measured(part["text"]).features(), len(part), weights))
+                p = _softmax(_scores(_Measured(part["text"]).features(telling), len(part), weights))
                 yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(p[:, k]) for k in range(3))], names=["id", *PROBABILITIES])
     return score
 
 
 def classify_quality(docs: DataFrame, marks: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, p_fit, p_junk, p_toxic, kept): class probabilities of every row, kept if most likely fit.
+    """(id, p_fit, p_junk, p_toxic, kept): class probabilities of every row, kept if
+    fit with a probability of at least 0.8.
 
     `marks` (id, quality, toxic) holds reviewers' marks of some documents, 0 or 1. The
     labellers vote on all documents. The scorer is trained on a sample, drawn by a hash of id
@@ -186,12 +214,12 @@ def classify_quality(docs: DataFrame, marks: DataFrame | None = None, id_col: st
               .select("text", "votes", "tie").limit(TRAINING_DOCUMENTS).toArrow().sort_by("tie").combine_chunks())
     target = np.array([belief[v] for v in sample["votes"].to_pylist()]).reshape(-1, 3)
     batches = sample.to_batches()
-    weights = trained(batches[0] if batches else pa.RecordBatch.from_pylist([], sample.schema), target)
+    telling, weights = trained(batches[0] if batches else pa.RecordBatch.from_pylist([], sample.schema), target)
     schema = texts.select("id").schema
     for name in PROBABILITIES:
         schema = schema.add(name, "double")
-    out = texts.mapInArrow(_scoring(weights), schema)
-    return out.withColumn("kept", F.col("p_fit") >= F.greatest("p_junk", "p_toxic")).withColumnRenamed("id", id_col)
+    out = texts.mapInArrow(_scoring(telling, weights), schema)
+    return out.withColumn("kept", F.col("p_fit") >= KEPT_FROM).withColumnRenamed("id", id_col)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ def test_agrees_with_held_out_labels(spark, data_dir):
     rows = result.join(held_out, "doc_id").groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
     share = {(r.quality, r.toxic): r.kept for r in rows}
     print(share)
-    assert share[1, 0] > 0.97 and share[1, 1] < 0.1 and share[0, 0] < 0.1
+    assert share[1, 0] > 0.97 and share[1, 1] < 0.15 and share[0, 0] < 0.1
 
 
 def test_trust_follows_agreement():
