@@ -185,8 +185,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                  .select("p.a", "p.a_tie", "b", "b_tie"))
     links = _confirmed(texts, likeliest)
     groups = stored(components(links))
-    rest = _apart(pairs, groups).select("a", "a_tie", "b", "b_tie").unionByName(_crowded_pairs(crowded, groups)).distinct()
-    links = links.unionByName(_confirmed(texts, rest))
+    links = links.unionByName(_confirmed(texts, _apart(pairs, groups)))
+    groups = stored(components(links))
+    links = links.unionByName(_confirmed(texts, _crowded_pairs(crowded, groups).distinct()))
     # Equal sets tie their documents together too, as do rows of one id.
     same = full.join(classes.select("key1", "key2", F.col("id").alias("a")), ["key1", "key2"]).select("a", F.col("id").alias("b"))
     groups = components(links.unionByName(same.filter("a <> b")))
