@@ -26,9 +26,7 @@ def title_case(c: Column | str) -> Column:
     Inner white space is kept. Null stays null.
     """
     runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 1)
-    recased = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
-    )
+    recased = F.transform(runs, F.initcap)
     return F.array_join(recased, "")
 
 

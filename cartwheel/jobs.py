@@ -6,12 +6,11 @@ audit jobs, the stored warehouse tables `stored_dim_customer`, ..., `stored_cust
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.ordering import materialize
-import os
-
 from cartwheel.plans import approx, cleaning, features, loading, marts, star, validation
 from cartwheel.sources import warehouse
 from cartwheel.sources import landing
@@ -22,12 +21,9 @@ from cartwheel.sources.tables import read_table, stored_warehouse
 # Landing
 
 def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed lines, kept in Spark's cache: most jobs read them several times.
-
-    Spark's cache manager matches equal plans, so jobs over the same folder share one copy.
-    """
+    """One row per line of the accepted files; nothing is cached, so new deliveries always count."""
     lines, files = landing_tables(spark, base_dir)
-    return landing.landed_purchases(lines, files).persist(StorageLevel.MEMORY_AND_DISK)
+    return landing.landed_purchases(lines, files)
 
 
 def file_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +39,8 @@ def redelivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # Cleaning
 
 def bad_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.bad_row_quarantine(landed_lines(spark, base_dir))
+    """Write the quarantined lines to the catalog table raw.quarantine and read it back."""
+    return warehouse.write_quarantine(cleaning.bad_row_quarantine(landed_lines(spark, base_dir)))
 
 
 def input_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +59,7 @@ def yes_no_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _medians(landed: DataFrame) -> cleaning.CategoryMedians:
-    return _shared(landed, "medians", lambda: cleaning.CategoryMedians(cleaning.clean_lines(landed)))
+    return cleaning.CategoryMedians(cleaning.clean_lines(landed))
 
 
 def category_rating_medians(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,42 +91,19 @@ def frequency_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.frequency_buckets(landed_lines(spark, base_dir))
 
 
-# Intermediates shared by the jobs of one session: (application, session, kind) -> [(input, value)].
-# An entry is reused only for an input plan with the same semantics (same tables, same
-# steps), so every job still reads exactly what it would compute on its own.
-_SHARED: dict[tuple[str, int, str], list[tuple[DataFrame, object]]] = {}
-_SHARED_PER_KIND = 4
-
-
-def _shared(source: DataFrame, kind: str, build):
-    session = source.sparkSession
-    key = (session.sparkContext.applicationId, id(session), kind)
-    entries = _SHARED.setdefault(key, [])
-    for df, value in entries:
-        if df.sameSemantics(source):
-            return value
-    value = build()
-    entries.append((source, value))
-    if len(entries) > _SHARED_PER_KIND:
-        entries.pop(0)
-    return value
-
-
 def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean rows, cached like the landed lines for the rollup, dimensions and fact."""
     landed = landed_lines(spark, base_dir)
-    return cleaning.clean_transactions(landed, _medians(landed)).persist(StorageLevel.MEMORY_AND_DISK)
+    return cleaning.clean_transactions(landed, _medians(landed))
 
 
 # Customer features
 
 def _rollup(clean: DataFrame) -> DataFrame:
-    return _shared(clean, "rollup", lambda: materialize(features.customer_rollup(clean)))
+    return materialize(features.customer_rollup(clean))
 
 
 def _features(clean: DataFrame) -> DataFrame:
-    return _shared(clean, "features", lambda: features.customer_features(_rollup(clean))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+    return features.customer_features(_rollup(clean))
 
 
 def customer_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,16 +166,13 @@ def feature_segment_distribution(spark: SparkSession, base_dir: str) -> DataFram
 
 # Star schema
 
-def _built_star(clean: DataFrame) -> star.Star:
-    def build() -> star.Star:
-        built = star.build_star(clean)
-        built.fact_with_source = built.fact_with_source.persist(StorageLevel.MEMORY_AND_DISK)
-        return built
-    return _shared(clean, "star", build)
+def _stored_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows written once to the checkpoint folder, for jobs that read them several times."""
+    return materialize(clean_transactions(spark, base_dir))
 
 
 def _star(spark: SparkSession, base_dir: str) -> star.Star:
-    return _built_star(clean_transactions(spark, base_dir))
+    return star.build_star(_stored_clean(spark, base_dir))
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -225,8 +196,8 @@ def fact_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = clean_transactions(spark, base_dir)
-    return star.load_reconciliation(clean, _built_star(clean), _features(clean))
+    clean = _stored_clean(spark, base_dir)
+    return star.load_reconciliation(clean, star.build_star(clean), _features(clean))
 
 
 def file_load_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -267,8 +238,8 @@ def shipping_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = clean_transactions(spark, base_dir)
-    return marts.segment_revenue(_built_star(clean), _features(clean))
+    clean = _stored_clean(spark, base_dir)
+    return marts.segment_revenue(star.build_star(clean), _features(clean))
 
 
 # Approximate statistics
@@ -342,7 +313,7 @@ def raw_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def analytics_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check and write the analytics tables to the catalog namespace `analytics`."""
-    clean = clean_transactions(spark, base_dir)
+    clean = _stored_clean(spark, base_dir)
     return loading.analytics_load(clean, _features(clean))
 
 

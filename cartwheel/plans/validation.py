@@ -95,8 +95,9 @@ def revenue_summary(fact: DataFrame) -> DataFrame:
                    F.count(amount).alias("_n"),
                    F.min(amount).cast("int").alias("min_order"),
                    F.max(amount).cast("int").alias("max_order"))
-    avg = F.when(F.col("_n") > 0, F.round(F.col("_sum") / F.col("_n").cast("decimal(20,0)"), 2))
-    return agg.select("total_revenue", avg.cast("decimal(8,2)").alias("avg_order_value"),
+    # Rounded once, in whole cents: a quotient of decimals would already be rounded.
+    cents = F.when(F.col("_n") > 0, F.signum("_sum").cast("long") * F.expr("(200 * abs(_sum) + _n) div (2 * _n)"))
+    return agg.select("total_revenue", (cents.cast("decimal(20,0)") / 100).cast("decimal(8,2)").alias("avg_order_value"),
                       "min_order", "max_order")
 
 

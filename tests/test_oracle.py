@@ -53,8 +53,6 @@ STATEMENTS = {
     "rating_by_product": star_sql.RATING_BY_PRODUCT,
     "shipping_payment_mix": star_sql.SHIPPING_PAYMENT_MIX,
     "segment_revenue": star_sql.SEGMENT_REVENUE,
-    "table_row_counts": validation_sql.TABLE_ROW_COUNTS,
-    "fact_null_audit": validation_sql.FACT_NULL_AUDIT,
     "unresolved_keys": validation_sql.UNRESOLVED_KEYS,
     "orphan_fact_rows": validation_sql.ORPHAN_FACT_ROWS,
     "revenue_summary": validation_sql.REVENUE_SUMMARY,
