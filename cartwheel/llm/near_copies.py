@@ -24,6 +24,7 @@ PERCENT = 75  # similarity from which documents are linked
 TREES = 16
 DEPTH = 6  # minwise shingles a tree can branch by
 NODE = 24  # documents that a node may hold to be compared exhaustively
+BLOCK = 500  # documents compared at once where nodes stay large
 #: A sketch of 96 minwise shingles estimates a similarity of 0.75 with a deviation of 0.044;
 #: pairs estimated over four deviations lower are not looked at further.
 ESTIMATE = 0.57
@@ -187,7 +188,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     groups = stored(components(links))
     links = links.unionByName(_confirmed(texts, _apart(pairs, groups)))
     groups = stored(components(links))
-    links = links.unionByName(_confirmed(texts, _crowded_pairs(crowded, groups).distinct()))
+    links = links.unionByName(_crowded_links(texts, crowded, groups))
     # Equal sets tie their documents together too, as do rows of one id.
     same = full.join(classes.select("key1", "key2", F.col("id").alias("a")), ["key1", "key2"]).select("a", F.col("id").alias("b"))
     groups = components(links.unionByName(same.filter("a <> b")))
@@ -199,21 +200,53 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                       (component == F.col("id")).alias("kept"))
 
 
-def _crowded_pairs(crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Likely pairs across components inside nodes that stayed large to the last level.
-
-    Members outside the node's main component are compared with all its members; a group of
-    near-copies is one component by then, so few members are outside.
+def _shingle_rows(batches):
+    for batch in batches:
+        for part in small_parts(batch, "text"):
+            sets = [s.tobytes() for s in shingle_sets(part["text"])]
+            yield pa.RecordBatch.from_arrays([part["id"], part["component"], part["block"], pa.array(sets, pa.binary())],
+                                             names=["id", "component", "block", "shingles"])
+
+
+def _block_links(table: pa.Table) -> pa.Table:
+    """Links between the two blocks of a group, or inside its one block, across components."""
+    ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
+    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    distinct, which = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(which, kind="stable")
+    which, row = which[order], row[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, len(distinct), 4096):
+        a, b = np.searchsorted(which, (low, low + 4096))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[row[a:b], which[a:b] - low] = 1
+        shared += held @ held.T
+    similar = 100 * shared >= PERCENT * (sizes[:, None] + sizes[None] - shared)
+    i, j = np.nonzero(similar & (component[:, None] < component[None]))
+    if block.min() != block.max():
+        across = block[i] != block[j]  # pairs inside a block are found in its own group
+        i, j = i[across], j[across]
+    return pa.table({"a": pa.array(ids[i]), "b": pa.array(ids[j])})
+
+
+def _crowded_links(texts: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links across components among documents whose nodes stayed large to the last level.
+
+    Such documents share a long passage, yet few are near-copies, so no sketch tells them
+    apart. They are compared exactly, block against block; only links leave a task.
     """
-    placed = stored(crowded.join(groups, "id", "left").select(
-        "node", "id", "tie", "sketch", F.coalesce("component", "id").alias("component")))
-    sizes = placed.groupBy("node", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("node").agg(F.max(F.struct("size", "component")).alias("main"))
-    outside = placed.join(main, "node").filter(F.col("component") != F.col("main.component")).drop("main")
-    a, b = outside.alias("a"), placed.alias("b")
-    return (a.join(b, F.expr("a.node = b.node and a.component <> b.component"))
-            .selectExpr("a.id a", "a.tie a_tie", "b.id b", "b.tie b_tie", "a.sketch left", "b.sketch right")
-            .mapInArrow(_alike, PAIR).select("a", "a_tie", "b", "b_tie"))
+    placed = crowded.join(groups, "id", "left").select("node", "id", "tie", F.coalesce("component", "id").alias("component"))
+    several = placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    members = stored(placed.join(several, "node", "left_semi").select("id", "tie", "component").distinct())
+    count = members.count() // BLOCK + 1
+    members = members.withColumn("block", F.pmod(F.xxhash64("id", "tie"), F.lit(count)))
+    sets = stored(texts.join(members, ["id", "tie"]).select("id", "component", "block", "text")
+                  .mapInArrow(_shingle_rows, "id long, component long, block long, shingles binary"))
+    met = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return stored(met.groupBy(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+                  .applyInArrow(_block_links, "a long, b long"))
 
 
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
