@@ -29,6 +29,7 @@ WINDOW, WINDOWS = 32, 4  # steps of back-propagation, and windows a training run
 STRIDE = 1024  # tokens of text for each training run
 PART = 4096  # training runs that one copy of the network learns from
 ROUNDS = 2
+BATCH = 128  # training runs side by side
 BASE_SHARE = 0.02  # of the plain class frequencies in every prediction
 
 
@@ -189,8 +190,8 @@ class Network:
     def train(self, runs: np.ndarray) -> None:
         """Adam steps over batches of runs; the state is carried from window to window."""
         first, second, step = [np.zeros_like(w) for w in self.p], [np.zeros_like(w) for w in self.p], 0
-        for low in range(0, len(runs), 64):
-            batch = runs[low:low + 64]
+        for low in range(0, len(runs), BATCH):
+            batch = runs[low:low + BATCH]
             state = np.zeros((len(batch), HIDDEN), np.float32)
             for start in range(0, WINDOW * WINDOWS, WINDOW):
                 slopes, state = self.slopes(batch[:, start:start + WINDOW + 1], state)
