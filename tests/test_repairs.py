@@ -1,7 +1,5 @@
 """Reports over changed input, repeated loads and values worked out by hand."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from cartwheel import jobs
