@@ -34,6 +34,19 @@ def shingles(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(words) - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice(words, i, F.lit(SHINGLE))))
 
 
+def placed_shingles(texts: DataFrame) -> DataFrame:
+    """(id, tie, n, at, shingle): every shingle with its place, hashed as by `shingles`.
+
+    The words side by side stay inside generated code, which a function over arrays would leave.
+    """
+    count = F.greatest(F.col("n") - (SHINGLE - 1), F.lit(0))
+    side_by_side = F.arrays_zip(*(F.slice("words", F.lit(k), count).alias(f"w{k}") for k in range(1, SHINGLE + 1)))
+    words = F.array_remove(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), "")
+    return (texts.select("id", "tie", words.alias("words")).select("id", "tie", "words", F.size("words").alias("n"))
+            .select("id", "tie", "n", F.posexplode(side_by_side).alias("at", "w"))
+            .select("id", "tie", "n", "at", F.xxhash64("w.*").alias("shingle")))
+
+
 def fingerprint(hashes: Column) -> Column:
     """SimHash: each bit is the majority of that bit over all shingles, counted as often as they occur."""
     def majority(bit: Column) -> Column:
@@ -69,7 +82,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     items = stored(items.select(F.col("id").alias("item"), F.size("words").alias("size"), "item_shingles").distinct())
     known = stored(items.select(F.explode("item_shingles").alias("shingle"), "size").distinct())
     texts = corpus(docs, id_col, text_col).withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(-2**63)))
-    hits = (with_words(texts).select("id", "tie", F.size("words").alias("n"), F.posexplode(shingles(F.col("words"))).alias("at", "shingle"))
+    hits = (placed_shingles(texts)
             .join(known, "shingle").groupBy("id", "tie", "n", "size").agg(F.sort_array(F.collect_set("at")).alias("at")))
     # A window may start at a known shingle, if enough of those follow within its size.
     least = F.ceil(SIMILARITY * (F.col("size") - (SHINGLE - 1))).cast("int")

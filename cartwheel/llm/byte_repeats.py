@@ -2,8 +2,9 @@
 
 Every window of `length` bytes belongs to the rarest-looking short string in it (its anchor),
 which depends on the window's bytes alone, so equal windows share their anchor. Windows that
-follow one another with one anchor form a segment. Segments whose anchor occurs only once
-cannot match; the others are dealt out by anchor, equal ones merged to two copies. Each group
+follow one another with one anchor form a segment. Two equal windows also share half of what
+they hold besides the anchor, before it or after it; segments that share neither half with
+another cannot match. The others are dealt out by anchor, equal ones merged to two copies. Each group
 gets a Burrows-Wheeler transform compressed to runs, with match lengths sampled at the run
 ends; streaming over the text from those samples gives every position's longest match
 elsewhere, and with it the windows that repeat.
@@ -21,7 +22,7 @@ from cartwheel.llm.wordkeys import BYTE_VALUES, Texts, covered, running, small_p
 
 ANCHOR = 24  # bytes
 INDEX_BYTES = 1_000_000  # text in one index
-SEGMENT = "anchor long, key long, id long, tie long, start long, windows long"
+SEGMENT = "anchor long, key long, id long, tie long, start long, windows long, before long, after long"
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -36,6 +37,8 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _segments(length: int):
+    half = (length - ANCHOR) // 2  # bytes that a window has before its anchor or after it, at least
+
     def cut(batches):
         for batch in batches:
             for part in small_parts(batch, "text"):
@@ -59,11 +62,17 @@ def _segments(length: int):
                 if not len(starts):
                     continue
                 rows = pa.array(row[starts])
+                anchors, ends = owner[starts], starts + windows + length - 1
+
+                def side(low: np.ndarray, high: np.ndarray) -> pa.Array:
+                    inside = (low >= starts) & (high <= ends)
+                    keys = window_keys(totals, np.where(inside, low, starts), np.where(inside, high, starts))
+                    return pa.array(keys.view(np.int64), mask=~inside)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[owner[starts]].view(np.int64)),
-                     pa.array(window_keys(totals, starts, starts + windows + length - 1).view(np.int64)),
+                    [pa.array(keys[anchors].view(np.int64)), pa.array(window_keys(totals, starts, ends).view(np.int64)),
                      part["id"].take(rows), part["tie"].take(rows), pa.array(starts - texts.bounds[row[starts]]),
-                     pa.array(windows)], names=["anchor", "key", "id", "tie", "start", "windows"])
+                     pa.array(windows), side(anchors - half, anchors + ANCHOR), side(anchors, anchors + ANCHOR + half)],
+                    names=["anchor", "key", "id", "tie", "start", "windows", "before", "after"])
     return cut
 
 
@@ -187,9 +196,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
     texts = corpus(docs, id_col, text_col).withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(-2**63)))
     segments = stored(texts.mapInArrow(_segments(length), SEGMENT))
     distinct = segments.groupBy("anchor", "key").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "tie", "start", "windows")).alias("at"))
-    shared = distinct.groupBy("anchor").agg(F.sum("copies").alias("n")).filter("n > 1")
-    chosen = stored(distinct.join(shared, "anchor", "left_semi").select("anchor", "key", "copies", "at.*"))
+        F.count("*").alias("copies"), F.min(F.struct("id", "tie", "start", "windows", "before", "after")).alias("at"))
+    distinct = stored(distinct.select("anchor", "key", "copies", "at.*"))
+    halves = distinct.select("anchor", "key", "copies", F.explode(F.array_compact(F.array("before", "after"))).alias("half"))
+    shared = halves.groupBy("half").agg(F.sum("copies").alias("n")).filter("n > 1").select("half")
+    keys = halves.join(shared, "half", "left_semi").select("anchor", "key").distinct()
+    chosen = stored(distinct.join(keys, ["anchor", "key"], "left_semi").drop("before", "after"))
     size = chosen.agg(F.sum(F.col("windows") + length)).first()[0] or 0
     per_text = chosen.groupBy("id", "tie").agg(F.collect_list(F.struct("anchor", "key", "copies", "start", "windows")).alias("parts"))
     data = F.col("text").cast("binary")
