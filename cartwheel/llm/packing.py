@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,42 +19,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import corpus, stored
-from cartwheel.llm.wordkeys import small_parts
+from cartwheel.llm.wordkeys import BYTE_VALUES, SPACE, Texts, running, small_parts, window_keys
 
 SEQUENCE = 2048
 END = 1  # token id that closes a document
 CLASSES = 32
-WORDS_KEPT = 300_000  # tokenized words that a task remembers
+IDS_KEPT = 10_000_000  # token ids of words that a task remembers
 #: A token never reaches from a word into the white space after it, so texts can be tokenized
-#: word by word, each with the white space before it.
-WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
-#: Other white space joins up with blanks; texts that have it are tokenized whole.
-OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
+#: word by word, each with the white space before it. Other white space than this joins up
+#: with blanks; texts that have it are tokenized whole.
+OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class Tokens:
-    """Token ids of texts; the ids of words seen before are remembered."""
+    """Token ids of texts; the ids of words seen before are remembered, found by the word's key."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        words = [[text] if OTHER_SPACE.search(text) else WORD.findall(text) for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        out = []
-        for parts in words:
-            ids = []
-            for part in parts:
-                ids += self.known[part]
-            ids.append(END)
-            out.append(np.array(ids, np.uint32))
-        return out
+        self.tokenizer = Tokenizer.from_file(path)
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where a key's ids lie
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Add the ids of words with new keys, given in order."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self.keys, keys)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(count) - count)
+        self.keys, self.count = np.insert(self.keys, at, keys), np.insert(self.count, at, count)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, count.sum())])
+
+    def encode(self, column: pa.Array) -> list[np.ndarray]:
+        if len(self.ids) > IDS_KEPT:
+            self.forget()
+        texts = Texts(column)
+        space = SPACE[texts.data]
+        end = np.zeros(len(space) + 1, bool)  # whether a word ends before this place
+        end[1:-1] = ~space[:-1] & space[1:]
+        for i, text in enumerate(column.to_pylist()):
+            if OTHER_SPACE.search(text or ""):
+                end[texts.bounds[i]:texts.bounds[i + 1]] = False
+        end[texts.bounds] = True
+        edges = np.flatnonzero(end)
+        starts, ends = edges[:-1], edges[1:]
+        keys, sample, which = np.unique(window_keys(running(BYTE_VALUES[texts.data]), starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys)
+        self.learn(keys[new], [texts.data[starts[i]:ends[i]].tobytes().decode() for i in sample[new]])
+        at = np.searchsorted(self.keys, keys)[which]
+        reach = np.concatenate([[0], np.cumsum(self.count[at])])
+        ids = self.ids[np.repeat(self.first[at] - reach[:-1], self.count[at]) + np.arange(reach[-1])]
+        bounds = reach[np.searchsorted(ends, texts.bounds[1:], side="right")]
+        return [np.append(part, np.uint32(END)) for part in np.split(ids, bounds)[:-1]]
 
 
 PIECE = ("id long, tie long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -119,7 +140,7 @@ def _pack(path: str):
         tokens, sequences = Tokens(path), _Sequences(TaskContext.get().partitionId())
         for batch in batches:
             for part in small_parts(batch, "text"):
-                for doc, tie, ids in zip(part["id"].to_pylist(), part["tie"].to_pylist(), tokens.encode(part["text"].to_pylist())):
+                for doc, tie, ids in zip(part["id"].to_pylist(), part["tie"].to_pylist(), tokens.encode(part["text"])):
                     sequences.add(doc, tie, ids)
                 yield sequences.batch()
         sequences.rows = [(*piece, None, None) for piece in sequences.unfinished()]
