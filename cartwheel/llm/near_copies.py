@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
 from cartwheel.llm.tables import corpus, stored
-from cartwheel.llm.wordkeys import Texts, mixed, small_parts, window_keys, running
+from cartwheel.llm.wordkeys import Texts, distinct, mixed, small_parts, window_keys, running
 
 SHINGLE = 5
 PERCENT = 75  # similarity from which documents are linked
@@ -39,7 +39,7 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     short = np.flatnonzero((np.diff(texts.first) > 0) & (np.diff(texts.first) < SHINGLE))
     whole = window_keys(running(texts.words), texts.first[short], texts.first[short + 1])
     edges = np.searchsorted(at, texts.first)
-    sets = [np.unique(keys[low:high]) for low, high in zip(edges[:-1], edges[1:])]
+    sets = [distinct(keys[low:high]) for low, high in zip(edges[:-1], edges[1:])]
     for i, key in zip(short, whole):
         sets[i] = np.array([key])
     return sets
@@ -213,12 +213,12 @@ def _block_links(table: pa.Table) -> pa.Table:
     ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
     sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
-    distinct, which = np.unique(np.concatenate(sets), return_inverse=True)
+    known, which = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(which, kind="stable")
     which, row = which[order], row[order]
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, len(distinct), 4096):
+    for low in range(0, len(known), 4096):
         a, b = np.searchsorted(which, (low, low + 4096))
         held = np.zeros((len(sets), 4096), np.float32)
         held[row[a:b], which[a:b] - low] = 1

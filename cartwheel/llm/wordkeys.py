@@ -52,6 +52,14 @@ def window_keys(totals: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((totals[ends] - totals[starts]) * powers(INVERSE, len(totals))[starts])
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys; much faster on evenly spread 64-bit keys than numpy's own, which hashes them."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return keys[new]
+
+
 class Texts:
     """Bytes of a string column end to end; `bounds[i]:bounds[i + 1]` is text i."""
 
