@@ -4,7 +4,8 @@ Word counts over all training documents give each word a class: frequent words a
 their own, the others are grouped by frequency and form. A small gated recurrent network
 predicts the next class from everything before it in the document; the word's share of its
 class completes the probability, so that all words, unseen ones included, sum to one. Tasks
-train copies of the network on their own text, which are averaged. Only numpy is used.
+train copies of the network on their own text, which are averaged; every token of the training
+texts is learnt from once. Only numpy is used.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ FORMS, BANDS = 8, 12
 UNSEEN, END = FORMS * BANDS, FORMS * BANDS + 1  # classes; frequent words follow
 HIDDEN = 32
 WINDOW, WINDOWS = 32, 4  # steps of back-propagation, and windows a training run carries its state over
-STRIDE = 1024  # tokens of text for each training run
+STRETCH = WINDOW * WINDOWS  # tokens that a training run predicts
+NOTHING = np.iinfo(np.uint16).max  # fills the last run
 PART = 4096  # training runs that one copy of the network learns from
-ROUNDS = 2
+ROUNDS = 2  # each on its own share of the texts, from the average of the round before
 BATCH = 128  # training runs side by side
 BASE_SHARE = 0.02  # of the plain class frequencies in every prediction
 
@@ -164,61 +166,64 @@ class Network:
 
     def slopes(self, tokens: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Gradients over one window (back-propagation stops at its start), and the state after it."""
-        d, steps, h = [np.zeros_like(w) for w in self.p], [], HIDDEN
-        for t in range(tokens.shape[1] - 1):
-            new, parts = self.step(tokens[:, t], state)
-            steps.append((state, new, parts))
-            state = new
-        after = np.zeros_like(state)
-        rows = np.arange(len(tokens))
+        h, steps, before, new = HIDDEN, [], [], []
+        given = np.where(tokens == NOTHING, END, tokens).T
+        inside = (given != END)[:, :, None]  # each text starts without a state
+        for t, last in enumerate(given[:-1]):
+            before.append(state * inside[t])
+            state, parts = self.step(last, before[-1])
+            steps.append(parts)
+            new.append(state)
+        before, new = np.stack(before), np.concatenate(new)
+        error = self.predict(new)
+        error[np.arange(len(error)), given[1:].ravel()] -= 1
+        error *= (tokens.T[1:] != NOTHING).reshape(-1, 1) / tokens.size
+        ahead = (error @ self.p[2].T).reshape(before.shape)
+        dx = np.empty((*ahead.shape[:2], 3 * h), ahead.dtype)
+        dg, after = np.empty_like(dx), np.zeros_like(state)
         for t in range(len(steps) - 1, -1, -1):
-            old, new, (z, r, n, gn) = steps[t]
-            error = self.predict(new)
-            error[rows, tokens[:, t + 1]] -= 1
-            error /= tokens.size
-            d[2] += new.T @ error
-            d[3] += error.sum(axis=0)
-            dh = error @ self.p[2].T + after
+            old, (z, r, n, gn) = before[t], steps[t]
+            dh = ahead[t] + after
             dn = dh * (1 - z) * (1 - n * n)
-            dx = np.concatenate([dh * (old - n) * z * (1 - z), dn * gn * r * (1 - r), dn], axis=1)
-            dg = np.concatenate([dx[:, :2 * h], dn * r], axis=1)
-            np.add.at(d[0], tokens[:, t], dx)
-            d[1] += old.T @ dg
-            after = dh * z + dg @ self.p[1].T
-        return d, state
+            dx[t] = np.concatenate([dh * (old - n) * z * (1 - z), dn * gn * r * (1 - r), dn], axis=1)
+            dg[t] = dx[t]
+            dg[t, :, 2 * h:] *= r
+            after = (dh * z + dg[t] @ self.p[1].T) * inside[t]
+        order = np.argsort(given[:-1], axis=None, kind="stable")
+        inputs = given[:-1].ravel()[order]
+        starts = np.flatnonzero(np.diff(inputs, prepend=-1))
+        by_input = np.zeros_like(self.p[0])
+        by_input[inputs[starts]] = np.add.reduceat(dx.reshape(-1, 3 * h)[order], starts)
+        return [by_input, before.reshape(-1, h).T @ dg.reshape(-1, 3 * h), new.T @ error, error.sum(axis=0)], state
 
     def train(self, runs: np.ndarray) -> None:
-        """Adam steps over batches of runs; the state is carried from window to window."""
+        """Adam steps over batches of runs, ever smaller ones; the state is carried from window to window."""
         first, second, step = [np.zeros_like(w) for w in self.p], [np.zeros_like(w) for w in self.p], 0
         for low in range(0, len(runs), BATCH):
             batch = runs[low:low + BATCH]
+            rate = 0.02 * (1 - low / len(runs))
             state = np.zeros((len(batch), HIDDEN), np.float32)
-            for start in range(0, WINDOW * WINDOWS, WINDOW):
+            for start in range(0, STRETCH, WINDOW):
                 slopes, state = self.slopes(batch[:, start:start + WINDOW + 1], state)
                 step += 1
                 for w, m, v, g in zip(self.p, first, second, slopes):
                     m += 0.1 * (g - m)
                     v += 0.01 * (g * g - v)
-                    w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+                    w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
 
-def _runs(batches):
-    """Training runs: stretches of 129 classes, one for about every 1,024 tokens, from all training texts."""
-    size = WINDOW * WINDOWS + 1
-    for batch in batches:
-        found = []
-        for doc, held_out, classes in zip(*(batch[c].to_pylist() for c in ("id", "held_out", "classes"))):
-            if not held_out:
-                tokens = np.concatenate([[END], np.frombuffer(classes, np.uint16)]).astype(np.uint16)
-                for start in range(zlib.crc32(b"%d" % (doc or 0)) % STRIDE, len(tokens), STRIDE):
-                    # A short text is followed by itself, as if by the next document.
-                    found.append(np.resize(np.roll(tokens, -start) if len(tokens) - start < size else tokens[start:], size).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["run"])
+def training_runs(texts: list[bytes]) -> np.ndarray:
+    """All texts, one after the other, in consecutive stretches that each start with the token before them."""
+    tokens = np.frombuffer(b"".join(texts), np.uint16)
+    count = -(-len(tokens) // STRETCH)
+    padded = np.full(count * STRETCH + 1, NOTHING, np.uint16)
+    padded[0], padded[1:len(tokens) + 1] = END, tokens
+    return padded[np.arange(count)[:, None] * STRETCH + np.arange(STRETCH + 1)]
 
 
 def _learn(classes: int, weights: list[np.ndarray] | None):
     def learn(table: pa.Table) -> pa.Table:
-        runs = np.frombuffer(b"".join(sorted(table["run"].to_pylist())), np.uint16).reshape(table.num_rows, -1)
+        runs = training_runs(sorted(table["classes"].to_pylist()))
         network = Network(classes, [w.copy() for w in weights] if weights else None)
         network.train(np.random.default_rng(table.num_rows).permutation(runs).astype(np.int64))
         flat = np.concatenate([w.ravel() for w in network.p])
@@ -276,11 +281,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = texts.filter(F.pmod(F.crc32(F.coalesce(F.col("id").cast("string"), F.lit("None"))), F.lit(5)) != 1).count()
     classes = _Classes(totals, ends)
     encoded = stored(by_block.cogroup(replies.groupBy("block")).applyInArrow(lambda text, reply: classes.encode(text, reply), ENCODED))
-    runs = stored(encoded.select("id", "held_out", "classes").mapInArrow(_runs, "run binary"))
-    parts, n = runs.count() // PART + 1, len(classes.mass)
+    parts, n = classes.n // (STRETCH * PART * ROUNDS) + 1, len(classes.mass)
+    training = encoded.filter("not held_out").select("classes", F.pmod(F.xxhash64("id", "classes"), F.lit(parts * ROUNDS)).alias("part"))
     weights = Network(n).p
-    for _ in range(ROUNDS):
-        learned = (runs.withColumn("part", F.pmod(F.xxhash64("run"), F.lit(parts))).groupBy("part")
+    for k in range(ROUNDS):
+        learned = (training.filter(F.col("part") % ROUNDS == k).groupBy("part")
                    .applyInArrow(_learn(n, weights), "piece int, weights binary")
                    .groupBy("piece").applyInArrow(_average, "piece int, weights binary").orderBy("piece").collect())
         if learned:

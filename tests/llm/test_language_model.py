@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartwheel.llm.language_model import Network, score_documents
+from cartwheel.llm.language_model import END, NOTHING, Network, score_documents, training_runs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -59,6 +59,14 @@ def test_gradients_match_differences():
         w[at] += 1e-6
 
 
+def test_every_training_token_is_learnt_once():
+    texts = [(np.arange(n) % 90).astype(np.uint16) for n in (1, 5, 128, 129, 3000)]
+    runs = training_runs([t.tobytes() for t in texts])
+    learnt = runs[:, 1:].ravel()
+    assert (learnt[learnt != NOTHING] == np.concatenate(texts)).all()
+    assert runs[0, 0] == END and (runs[1:, 0] == runs[:-1, -1]).all()
+
+
 def test_repeated_rows_missing_ids_and_empty_table(documents):
     assert score_documents(documents([(1, "a b"), (1, "a b"), (None, None)])).filter(F.col("score") < 0).count() == 3
     assert score_documents(documents([])).count() == 0
