@@ -2,8 +2,9 @@
 
 Several simple labellers each vote that a text is fit, junk or toxic, or abstain. They overlap
 and err; expectation-maximisation estimates how far to trust each from where they agree, and
-from reviewers' marks where there are any. The resulting class probabilities train a linear scorer on hashed words and word shapes, which
-then judges every document.
+from reviewers' marks where there are any. What the marked texts teach is one more vote on the
+unmarked ones. The resulting class probabilities train a linear scorer on hashed words and word
+shapes, which then judges every document.
 """
 
 from __future__ import annotations
@@ -167,6 +168,21 @@ def trained(texts: pa.RecordBatch, target: np.ndarray) -> tuple[np.ndarray, np.n
     return telling, weights
 
 
+def corrected(texts: pa.RecordBatch, target: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """`target` with one more vote on the unmarked texts: that of a scorer taught by the marked ones.
+
+    It counts as far as it tells the marked classes apart; a class without marks keeps its probability.
+    """
+    if not marked.any() or marked.all():
+        return target
+    telling, weights = trained(texts.filter(pa.array(marked)), target[marked])
+    votes = np.concatenate([_scores(_Measured(part["text"]).features(telling), len(part), weights).argmax(axis=1)
+                            for part in small_parts(texts, "text")])
+    table = np.stack([np.bincount(votes[marked], weights=target[marked, k], minlength=3) for k in range(3)]) + 0.1
+    out = np.where(marked[:, None], target, target * (table / table.sum(axis=1, keepdims=True))[:, votes].T)
+    return out / out.sum(axis=1, keepdims=True)
+
+
 def _voting(batches):
     for batch in batches:
         for part in small_parts(batch, "text"):
@@ -190,8 +206,8 @@ def classify_quality(docs: DataFrame, marks: DataFrame | None = None, id_col: st
 
     `marks` (id, quality, toxic) holds reviewers' marks of some documents, 0 or 1. The
     labellers vote on all documents. The scorer is trained on a sample, drawn by a hash of id
-    and text, of at most 4,000 documents: marked ones if there are marks. Null, empty and wordless texts are judged by the
-    classes' frequencies alone. Repeated rows get equal results. Other columns are ignored.
+    and text, of at most 4,000 of all documents, on the class probabilities that votes and marks
+    give them. Null, empty and wordless texts are judged by the classes' frequencies alone. Repeated rows get equal results. Other columns are ignored.
     """
     texts = corpus(docs, id_col, text_col)
     votes = stored(texts.mapInArrow(_voting, texts.select("id", "tie").schema.add("votes", "string")))
@@ -201,20 +217,23 @@ def classify_quality(docs: DataFrame, marks: DataFrame | None = None, id_col: st
         votes = votes.join(given, "id", "left")
         mark = (F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, JUNK)
                 .when(F.col("quality") == 1, FIT).otherwise(NONE))
-    votes = votes.select("id", "tie", F.concat("votes", mark.cast("string")).alias("votes"), (mark != NONE).alias("marked"))
+    votes = votes.select("id", "tie", F.concat("votes", mark.cast("string")).alias("votes"))
     patterns = votes.groupBy("votes").count().orderBy("votes").collect()  # a few dozen kinds
-    marked = sum(r["count"] for r in patterns if int(r.votes[-1]) != NONE)
-    total = marked or sum(r["count"] for r in patterns)
     table = np.array([[int(v) for v in r.votes] for r in patterns], int).reshape(-1, 9)
     belief = dict(zip([r.votes for r in patterns], trusted(table, np.array([r["count"] for r in patterns]))))
-    part = int(min(1, 0.95 * TRAINING_DOCUMENTS / max(total, 1)) * 1_000_000)
-    drawn = F.pmod(F.xxhash64("tie", "id"), F.lit(1_000_000)) < part
-    chosen = votes.filter(drawn & F.col("marked")) if marked else votes.filter(drawn)
-    sample = (texts.filter(drawn).join(chosen.dropDuplicates(["id", "tie"]), ["id", "tie"])
-              .select("text", "votes", "tie").limit(TRAINING_DOCUMENTS).toArrow().sort_by("tie").combine_chunks())
+    # One draw from all documents, and one from the marked ones to learn what they teach.
+    parts = [int(min(1, 0.95 * TRAINING_DOCUMENTS / max(sum(r["count"] for r in some), 1)) * 1_000_000)
+             for some in (patterns, [r for r in patterns if int(r.votes[-1]) != NONE])]
+    place = F.pmod(F.xxhash64("tie", "id"), F.lit(1_000_000))
+    chosen = votes.withColumn("drawn", place < parts[0]).filter(F.col("drawn") | (place < parts[1]) & ~F.endswith("votes", F.lit(str(NONE))))
+    sample = (texts.filter(place < max(parts)).join(chosen.dropDuplicates(["id", "tie"]), ["id", "tie"])
+              .select("text", "votes", "tie", "drawn").limit(2 * TRAINING_DOCUMENTS).toArrow().sort_by("tie").combine_chunks())
     target = np.array([belief[v] for v in sample["votes"].to_pylist()]).reshape(-1, 3)
     batches = sample.to_batches()
-    telling, weights = trained(batches[0] if batches else pa.RecordBatch.from_pylist([], sample.schema), target)
+    batch = batches[0] if batches else pa.RecordBatch.from_pylist([], sample.schema)
+    marked = np.array([int(v[-1]) != NONE for v in sample["votes"].to_pylist()], bool)
+    drawn = np.array(sample["drawn"].to_pylist(), bool)
+    telling, weights = trained(batch.filter(pa.array(drawn, pa.bool_())), corrected(batch, target, marked)[drawn])
     schema = texts.select("id").schema
     for name in PROBABILITIES:
         schema = schema.add(name, "double")

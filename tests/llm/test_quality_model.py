@@ -22,6 +22,15 @@ def test_trust_follows_agreement():
     assert (belief.argmax(axis=1) == [0, 0, 1, 1]).all()
 
 
+def test_few_marks_leave_the_labellers_their_say(spark, documents):
+    # Made-up texts; only fit ones are marked, so that the labellers alone tell the junk.
+    rows = [(i, " ".join(f"word{(i * 7 + k * k) % 90}" + "abcdefg"[k % 7] for k in range(40))) for i in range(300)]
+    rows += [(1000 + i, " ".join(f"$${(i + k) % 50}$$" for k in range(40))) for i in range(60)]
+    marks = spark.createDataFrame([(i, 1, 0) for i in range(10)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in classify_quality(documents(rows), marks).filter("kept").collect()}
+    assert kept == set(range(300))
+
+
 def test_odd_rows_and_empty_table(documents):
     rows = classify_quality(documents([(1, None), (2, ""), (None, "\n"), (4, "x " * 50_000), (4, "x " * 50_000)])).collect()
     assert len(rows) == 5 and all(abs(r.p_fit + r.p_junk + r.p_toxic - 1) < 1e-5 for r in rows)
