@@ -1,6 +1,6 @@
 """Benchmark items that leaked into documents.
 
-Documents are compared with items in windows of the item's own size. Only a window that holds
+Documents are compared with items in windows of the item's own size, shorter ones as a whole. Only a window that holds
 enough of the benchmark's shingles can reach the wanted similarity, so only those get a
 SimHash fingerprint. Fingerprints are matched by blocks: two that differ in at most 23 of 64
 bits differ in at most 2 bits of one of 8 blocks, so looking up every item's block values
@@ -72,7 +72,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                     text_col: str = "text") -> DataFrame:
     """(id, item, start_word, similarity) for every document that holds a near-copy of an item.
 
-    A near-copy is a window of as many words as the item whose five-word shingles (lower-cased)
+    A near-copy is a window of as many words as the item, or a whole shorter text, whose five-word shingles (lower-cased)
     have a weighted similarity of at least 0.75 with the item's; each document and item give
     their best window. Items and texts that are null, empty or under five words match nothing.
     Repeated documents or items with one id give one row; ids may be null. Other columns are
@@ -84,11 +84,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     texts = corpus(docs, id_col, text_col).withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(-2**63)))
     hits = (placed_shingles(texts)
             .join(known, "shingle").groupBy("id", "tie", "n", "size").agg(F.sort_array(F.collect_set("at")).alias("at")))
-    # A window may start at a known shingle, if enough of those follow within its size.
+    # A window may start at a known shingle, if enough of those follow within its size. A text
+    # shorter than that is its own only window.
     least = F.ceil(SIMILARITY * (F.col("size") - (SHINGLE - 1))).cast("int")
     starts = F.filter("at", lambda p, i: F.coalesce(F.get(F.col("at"), i + least - 1) <= p + F.col("size") - SHINGLE, F.lit(False)))
-    starts = F.array_distinct(F.transform(starts, lambda p: F.least(p, F.col("n") - F.col("size"))))
-    windows = stored(hits.filter("size <= n").select("id", "tie", "size", F.explode(starts).alias("start")))
+    starts = F.array_distinct(F.transform(starts, lambda p: F.greatest(F.least(p, F.col("n") - F.col("size")), F.lit(0))))
+    windows = stored(hits.select("id", "tie", "size", F.explode(starts).alias("start")))
     per_text = windows.groupBy("id", "tie").agg(F.collect_list(F.struct("size", "start")).alias("windows"))
     prints = (with_words(texts.join(per_text, ["id", "tie"])).select("id", "words", F.explode("windows").alias("w"))
               .select("id", "w.*", F.slice("words", F.col("w.start") + 1, F.col("w.size")).alias("window"))
@@ -103,7 +104,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
              .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
              .drop("block", "print", "item_print").distinct())
     both = shared_weight(F.col("shingles"), F.col("item_shingles"))
-    alike = pairs.withColumn("both", both).withColumn("similarity", F.col("both") / (2 * F.size("shingles") - F.col("both")))
+    alike = pairs.withColumn("both", both).withColumn("similarity", F.col("both") / (F.size("shingles") + F.size("item_shingles") - F.col("both")))
     best = (alike.filter(F.col("similarity") >= SIMILARITY).groupBy("id", "item")
             .agg(F.max(F.struct("similarity", -F.col("start"))).alias("best")))
     return best.select(F.when(F.col("id") != F.lit(-2**63), F.col("id")).alias(id_col), F.col("item").alias(item_col),

@@ -6,7 +6,7 @@ from cartwheel.llm.benchmark_leaks import benchmark_leaks
 def similarity(a, b):
     from collections import Counter
     x, y = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in (a, b))
-    return sum((x & y).values()) / sum((x | y).values())
+    return sum((x & y).values()) / max(sum((x | y).values()), 1)
 
 
 def test_matches_brute_force(spark, documents):
@@ -21,16 +21,17 @@ def test_matches_brute_force(spark, documents):
         low = rng.randint(0, len(words))
         rows.append((i, " ".join(words[:low] + (item if i % 3 else item[:9]) + words[low:]).title()))
     rows += [(500, None), (501, ""), (502, " ".join(items[0])), (503, "w1 " * 5000)]
+    rows += [(600 + k, " ".join(item[:-3])) for k, item in enumerate(items)]  # shorter than the item
     want = {}
     for doc_id, text in rows:
         words = (text or "").lower().split()
         for k, item in enumerate(items):
-            best = max((similarity(words[s:s + len(item)], item) for s in range(len(words) - len(item) + 1)), default=0)
+            best = max((similarity(words[s:s + len(item)], item) for s in range(max(len(words) - len(item), 0) + 1)), default=0)
             if best >= 0.75:
                 want[doc_id, k] = round(best, 9)
     table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)] + [(90, None), (91, "too short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): round(r.similarity, 9) for r in benchmark_leaks(documents(rows), table).collect()}
-    assert found == want and len(want) >= 40
+    assert found == want and len(want) >= 40 and any(doc_id >= 600 for doc_id, _ in want)
 
 
 def test_missing_ids_repeated_rows_and_empty_tables(spark, documents):
