@@ -2,7 +2,8 @@
 
 Every detected value gets a made-up one of its type: digits stay digits, letters keep their
 case and script, names keep their gender's ending. The same value gets the same surrogate in
-every document, and different values never share one: a table of all distinct values is
+every document, and different values never share one; each part of a name has its own, which
+also replaces it where the document uses it without a title. A table of all distinct values is
 checked for collisions, and those that collide are drawn again. Built-in expressions only.
 """
 
@@ -19,7 +20,7 @@ NAME = r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?"
 #: Entity types and their patterns; where two could match, the first is taken.
 TYPES = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}+|(?:AKIA|ASIA)[A-Z0-9]{16}|(?:ghp_|sk-)[A-Za-z0-9]{20,200}+)(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{32,128}+|(?:AKIA|ASIA)[A-Z0-9]{16}|(?:ghp_|sk-)[A-Za-z0-9]{20,200}+)(?![A-Za-z0-9])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -48,8 +49,8 @@ def _scrambled(value: Column, digest: Column) -> Column:
         return (F.when(c.rlike("[0-9]"), of(i, ord("0"), 10)).when(c.rlike("[a-z]"), of(i, ord("a"), 26))
                 .when(c.rlike("[A-Z]"), of(i, ord("A"), 26)).otherwise(c))
     letters = F.filter(F.split(value, ""), lambda c: c != "")
-    return F.when(value.rlike("^[0-9a-f]{32,}$"), F.array_join(
-        F.transform(letters, lambda c, i: F.lower(F.hex(_draw(digest, i, 16).cast("long")))), "")).otherwise(
+    hexed = F.array_join(F.transform(letters, lambda c, i: F.hex(_draw(digest, i, 16).cast("long"))), "")
+    return F.when(value.rlike("^[0-9A-Fa-f]{32,}$"), F.when(value.rlike("[a-f]"), F.lower(hexed)).otherwise(hexed)).otherwise(
         F.array_join(F.transform(letters, redraw), ""))
 
 
@@ -102,7 +103,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """Texts with personal data and secrets replaced: one row (id, text, n_replaced) per input row.
 
     Found are e-mail addresses, access keys and tokens, phone, card and social security
-    numbers, network addresses, and names after a title. `key` decides the surrogates; keep it
+    numbers, network addresses, and names after a title, whose parts are then replaced in the
+    whole document. `key` decides the surrogates; keep it
     secret. A null text stays null with nothing replaced; an empty one stays empty. Repeated
     rows and null ids are treated like any others. Other columns are ignored.
     """
@@ -110,15 +112,29 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found = texts.select("id", "tie", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "match"))
     kind = F.coalesce(*(F.when(F.col("match").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in TYPES.items()))
     found = stored(found.withColumn("kind", kind).withColumn("value", F.regexp_replace("match", TITLE, "")))
-    table = surrogate_table(found.select("kind", "value"), key)
-    title = F.regexp_extract("match", f"({TITLE})?", 1)
-    new = (found.join(table, ["kind", "value"])
-           .groupBy("id", "tie").agg(F.sort_array(F.collect_set(F.struct("at", F.concat(title, "surrogate").alias("new")))).alias("found")))
-    texts = texts.alias("t").join(new.alias("n"), F.expr("t.id <=> n.id and t.tie = n.tie"), "left").select("t.id", "text", "found")
+    named = F.col("kind").isin("man", "woman")
+    pieces = found.select("id", "tie", "at", "kind", F.regexp_extract("match", f"({TITLE})?", 1).alias("title"),
+                          F.posexplode(F.when(named, F.split("value", " ")).otherwise(F.array("value"))).alias("nth", "value"))
+    table = surrogate_table(pieces.select("kind", "value"), key)
+    pieces = pieces.join(table, ["kind", "value"]).groupBy("id", "tie", "at").agg(
+        F.first("title").alias("title"), F.first(named).alias("named"),
+        F.sort_array(F.collect_set(F.struct("nth", "value", "surrogate"))).alias("pieces"))
+    new = pieces.groupBy("id", "tie").agg(
+        F.sort_array(F.collect_set(F.struct("at", F.concat("title", F.array_join("pieces.surrogate", " ")).alias("new")))).alias("found"),
+        F.flatten(F.sort_array(F.collect_set(F.when(F.col("named"), F.struct("at", "pieces"))))["pieces"]).alias("names"))
+    texts = texts.alias("t").join(new.alias("n"), F.expr("t.id <=> n.id and t.tie = n.tie"), "left").select("t.id", "text", "found", "names")
     parts = texts.withColumn("parts", F.when(F.col("found").isNotNull(), F.split("text", ENTITY)))
-    filled = F.array_join(F.transform("parts", lambda p, i: F.concat(p, F.coalesce(F.get(F.col("found"), i)["new"], F.lit("")))), "")
+    # Names hold letters only, and no surrogate equals a real name, so one can be replaced after the other.
+    names = F.array_distinct("names.value")
+    untitled = F.when(F.size(names) > 0, F.regexp_count(F.array_join("parts", "\n"), F.concat(
+        F.lit(r"(?<!\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})")))).otherwise(0)
+
+    def cleared(part: Column) -> Column:
+        return F.when(untitled > 0, F.aggregate("names", part, lambda text, n: F.regexp_replace(
+            text, F.concat(F.lit(r"(?<!\p{L})"), n["value"], F.lit(r"(?!\p{L})")), n["surrogate"]))).otherwise(part)
+    filled = F.array_join(F.transform("parts", lambda p, i: F.concat(cleared(p), F.coalesce(F.get(F.col("found"), i)["new"], F.lit("")))), "")
     return parts.select(F.col("id").alias(id_col), F.coalesce(filled, "text").alias("text"),
-                        F.when(F.col("found").isNull(), 0).otherwise(F.size("found")).cast("long").alias("n_replaced"))
+                        F.when(F.col("found").isNull(), 0).otherwise(F.size("found") + untitled).cast("long").alias("n_replaced"))
 
 
 def surrogate_report(spark: SparkSession, base_dir: str) -> DataFrame:
