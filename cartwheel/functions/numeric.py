@@ -14,13 +14,12 @@ def r2(c: Column) -> Column:
 
 
 def to_decimal_like_database(c: Column, precision: int, scale: int) -> Column:
-    """Convert a double to decimal(precision, scale) the way a database insert does.
+    """Convert a double from 1 to 10 to decimal(precision, scale) the way a database insert does.
 
-    The double is first written with 15 significant digits and then rounded half away from
-    zero, so the median 3.8499999999999996 is stored as 3.9, not 3.8. Null and NaN give null.
+    The double is first brought to 15 significant digits and then rounded half away from zero,
+    so the median 3.8499999999999996 is stored as 3.9, not 3.8. Null and NaN give null.
     """
-    finite = c.isNotNull() & ~F.isnan(c)
-    fifteen_digits = F.when(finite, F.format_string("%.14e", c)).cast("decimal(38,18)")
+    fifteen_digits = F.when(~F.isnan(c), c).cast("decimal(17,14)")
     return F.round(fifteen_digits, scale).cast(f"decimal({precision},{scale})")
 
 

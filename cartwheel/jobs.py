@@ -58,17 +58,12 @@ def yes_no_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.with_flags(landed_lines(spark, base_dir)).select("file_name", "line_no", *FLAG_COLUMNS)
 
 
-def _medians(landed: DataFrame) -> cleaning.CategoryMedians:
-    return cleaning.CategoryMedians(cleaning.clean_lines(landed))
-
-
 def category_rating_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _medians(landed_lines(spark, base_dir)).report()
+    return cleaning.checked_medians(cleaning.clean_lines(landed_lines(spark, base_dir)))
 
 
 def impute_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = landed_lines(spark, base_dir)
-    return cleaning.impute_rating(cleaning.clean_lines(landed), _medians(landed))
+    return cleaning.impute_rating(cleaning.clean_lines(landed_lines(spark, base_dir)))
 
 
 def rating_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,8 +87,12 @@ def frequency_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = landed_lines(spark, base_dir)
-    return cleaning.clean_transactions(landed, _medians(landed))
+    return cleaning.clean_transactions(landed_lines(spark, base_dir))
+
+
+def clean_unrated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows for reports that use no ratings: missing ones are not filled."""
+    return cleaning.clean_unrated(landed_lines(spark, base_dir))
 
 
 # Customer features
@@ -176,15 +175,15 @@ def _star(spark: SparkSession, base_dir: str) -> star.Star:
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star.dim_customer(clean_transactions(spark, base_dir))
+    return star.dim_customer(clean_unrated(spark, base_dir))
 
 
 def dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star.dim_product(clean_transactions(spark, base_dir))
+    return star.dim_product(clean_unrated(spark, base_dir))
 
 
 def dim_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star.dim_location(clean_transactions(spark, base_dir))
+    return star.dim_location(clean_unrated(spark, base_dir))
 
 
 def fact_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,7 +191,7 @@ def fact_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star.fact_dropped_rows(clean_transactions(spark, base_dir))
+    return star.fact_dropped_rows(clean_unrated(spark, base_dir))
 
 
 def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,39 +206,39 @@ def file_load_status(spark: SparkSession, base_dir: str) -> DataFrame:
                                  cleaning.bad_row_quarantine(landed), _star(spark, base_dir))
 
 
-# Reports over the star built from clean rows
+# Reports over the rows of the fact table
 
 def revenue_by_category_season(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.revenue_by_category_season(_star(spark, base_dir))
+    return marts.revenue_by_category_season(clean_transactions(spark, base_dir))
 
 
 def revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.revenue_by_region(_star(spark, base_dir))
+    return marts.revenue_by_region(clean_unrated(spark, base_dir))
 
 
 def sales_by_age_group(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.sales_by_age_group(_star(spark, base_dir))
+    return marts.sales_by_age_group(clean_unrated(spark, base_dir))
 
 
 def promo_usage_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.promo_usage_by_subscription(_star(spark, base_dir))
+    return marts.promo_usage_by_subscription(clean_unrated(spark, base_dir))
 
 
 def top_items_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.top_items_per_category(_star(spark, base_dir))
+    return marts.top_items_per_category(clean_unrated(spark, base_dir))
 
 
 def rating_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.rating_by_product(_star(spark, base_dir))
+    return marts.rating_by_product(clean_transactions(spark, base_dir))
 
 
 def shipping_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.shipping_payment_mix(_star(spark, base_dir))
+    return marts.shipping_payment_mix(clean_unrated(spark, base_dir))
 
 
 def segment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = _stored_clean(spark, base_dir)
-    return marts.segment_revenue(star.build_star(clean), _features(clean))
+    return marts.segment_revenue(clean, _features(clean))
 
 
 # Approximate statistics
@@ -249,7 +248,7 @@ def approx_quartile_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_customer_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_customer_count(clean_transactions(spark, base_dir))
+    return approx.approx_customer_count(clean_unrated(spark, base_dir))
 
 
 def approx_category_medians(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ sends every row to one task. These operators keep order explicit and stay distri
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,39 +29,38 @@ def first_in_order(order: Sequence[str], values: Sequence[str], skip_null: str |
     return F.min(packed).alias(alias)
 
 
-# Inputs up to this many rows are numbered by one window in one task.
-SMALL_ROWS = 100_000
-
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once as Parquet in the shared checkpoint folder and continue from the files.
 
-def _is_small(df: DataFrame, small_rows: int | None) -> bool:
-    limit = SMALL_ROWS if small_rows is None else small_rows
-    return limit > 0 and df.limit(limit + 1).count() <= limit
+    Used for intermediates read by several actions: each is computed once, a lost executor
+    cannot force recomputation from the raw lines, later steps read only the columns they need,
+    and Spark knows the table's size when it plans a join. The files are deleted when the
+    session's file system closes.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
-                num_partitions: int | None = None, small_rows: int | None = None) -> DataFrame:
+                num_partitions: int | None = None) -> DataFrame:
     """Add `name` = 1..n following `order`, which must be unique per row.
 
-    An input of at most `small_rows` rows (checked by counting) is numbered by a single
-    window. A larger one is range-partitioned by `order` so each partition holds one
-    contiguous key range; each row's partition and position are fixed with a reliable
-    checkpoint (so recomputation after a lost executor cannot change them), then the row
-    counts of all earlier partitions are added. Only one row per partition reaches the
-    offset table, which is broadcast.
+    The rows are range-partitioned by `order`, so each partition holds one contiguous key range;
+    each row's partition and position are written with it (so recomputation after a lost
+    executor cannot change them), then the row counts of all earlier partitions are added. Only
+    one row per partition reaches the offset table, which is broadcast.
     """
-    if _is_small(df, small_rows):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id()
-                    - F.col("_part").cast("long") * F.lit(1 << 33))
-        .checkpoint(eager=True)
-    )
+                    - F.col("_part").cast("long") * F.lit(1 << 33)))
     offsets = _exclusive_offsets(placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")),
                                  "_part", "_n")
     return (placed.join(F.broadcast(offsets), "_part")
@@ -69,22 +69,14 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
 
 
 def block_offsets(blocks: DataFrame, order: Sequence[str], size: str, name: str = "offset",
-                  num_partitions: int | None = None, small_rows: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """Add `name` = the total `size` of all blocks before each block in `order`.
 
     Used to give dense numbers to rows grouped in ordered blocks (for example files): a row's
-    number is its block's offset plus its position inside the block. Small block tables use
-    one window; larger ones the range-partitioned scheme of `number_rows`.
+    number is its block's offset plus its position inside the block.
     """
-    if _is_small(blocks, small_rows):
-        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return blocks.withColumn(name, F.coalesce(F.sum(size).over(before), F.lit(0)).cast("long"))
-    spark = blocks.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (blocks.repartitionByRange(parts, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    parts = num_partitions or int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(blocks.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = placed.withColumn("_local", F.coalesce(F.sum(size).over(within), F.lit(0)))
@@ -99,14 +91,3 @@ def _exclusive_offsets(sizes: DataFrame, part: str, n: str) -> DataFrame:
     """Exclusive running total of `n` over a table with one row per partition."""
     w = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     return sizes.select(part, F.coalesce(F.sum(n).over(w), F.lit(0)).cast("long").alias("_offset"))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the reliable checkpoint folder and continue from the written copy.
-
-    Used for small-to-medium intermediates read by several actions (the customer rollup,
-    dimensions), so each is computed once and a lost executor cannot force recomputation
-    from the raw lines.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -18,8 +18,8 @@ from cartwheel.schemas import FLAG_COLUMNS, INTEGER_COLUMNS, REQUIRED_TEXT_COLUM
 # Columns whose input rule a line must meet, in the order the rules are checked.
 RULE_COLUMNS = INTEGER_COLUMNS + FLAG_COLUMNS + REQUIRED_TEXT_COLUMNS
 
-# Most categories whose medians are inlined in the plan; beyond that they are joined.
-MAX_LITERAL_CATEGORIES = 10_000
+# Most categories that an error names.
+NAMED_IN_ERRORS = 20
 
 
 class ImputationError(ValueError):
@@ -91,59 +91,33 @@ def category_rating_medians(clean: DataFrame) -> DataFrame:
             .select("category", "median_rating", "rated_lines", "missing_lines"))
 
 
-class CategoryMedians:
-    """Checked imputation medians, applied as a literal lookup when the table is small.
+def checked_medians(clean: DataFrame) -> DataFrame:
+    """The table of category_rating_medians, written once.
 
-    The table has one row per category. Up to MAX_LITERAL_CATEGORIES rows it is read once and
-    inlined in the plan as a sorted map, so the lines are not aggregated twice and equal jobs
-    build equal plans (which lets Spark's cache match them). A larger table is joined.
+    Raises ImputationError if a category has missing ratings but no rating.
     """
+    table = materialize(category_rating_medians(clean))
+    bad = table.where("missing_lines > 0 and median_rating is null")
+    count = bad.count()
+    if count:
+        names = ", ".join(repr(r.category) for r in bad.orderBy("category").limit(NAMED_IN_ERRORS).collect())
+        more = f" and {count - NAMED_IN_ERRORS} more" if count > NAMED_IN_ERRORS else ""
+        raise ImputationError(f"no rating to impute missing ratings of {count} categories: {names}{more}")
+    return table
 
-    def __init__(self, clean: DataFrame):
-        table = category_rating_medians(clean)
-        rows = table.limit(MAX_LITERAL_CATEGORIES + 1).collect()
-        self.spark, self.schema = clean.sparkSession, table.schema
-        if len(rows) <= MAX_LITERAL_CATEGORIES:
-            self.rows = sorted(rows, key=lambda r: (r.category is None, r.category or ""))
-            _raise_unimputable([r for r in rows if r.missing_lines > 0 and r.median_rating is None])
-            self.lookup = {r.category: r.median_rating for r in rows if r.median_rating is not None}
-            self.table = None
-        else:
-            _raise_unimputable(table.where("missing_lines > 0 and median_rating is null").limit(20).collect())
-            self.lookup = None
-            self.rows = None
-            self.table = table
-
-    def report(self) -> DataFrame:
-        """The median table: category, median_rating, rated_lines, missing_lines."""
-        if self.table is not None:
-            return self.table
-        return self.spark.createDataFrame(self.rows, self.schema)
-
-    def fill(self, lines: DataFrame) -> DataFrame:
-        """Fill missing ratings by the line's normalised category; adds `imputed`."""
-        lines = lines.withColumn("imputed", F.col("review_rating").isNull())
-        if self.lookup is not None:
-            pairs = [x for k in sorted(self.lookup) for x in (F.lit(k), F.lit(self.lookup[k]))]
-            median = F.try_element_at(F.create_map(*pairs), F.col("category")) if pairs else F.lit(None)
-            return lines.withColumn("review_rating", F.coalesce("review_rating", median.cast("double")))
-        m = self.table.select("category", F.col("median_rating").alias("_median"))
-        return (lines.join(m, "category", "left")
-                .withColumn("review_rating", F.coalesce("review_rating", "_median")).drop("_median"))
-
-
-def _raise_unimputable(rows) -> None:
-    if rows:
-        names = ", ".join(sorted(repr(r.category) for r in rows))
-        raise ImputationError(f"no rating to impute missing ratings of category {names}")
-
-
-def impute_rating(clean: DataFrame, meds: CategoryMedians | None = None) -> DataFrame:
+
+def fill_ratings(lines: DataFrame, medians_table: DataFrame) -> DataFrame:
+    """Fill missing ratings by the line's normalised category; adds `imputed`."""
+    medians_table = medians_table.select("category", F.col("median_rating").alias("_median"))
+    return (lines.join(medians_table, "category", "left").withColumn("imputed", F.col("review_rating").isNull())
+            .withColumn("review_rating", F.coalesce("review_rating", "_median")).drop("_median"))
+
+
+def impute_rating(clean: DataFrame) -> DataFrame:
     """(file_name, line_no, category, review_rating, imputed) for every clean line."""
     norm = clean.select("file_name", "line_no", normalize_text("category").alias("category"),
                         "review_rating")
-    meds = CategoryMedians(clean) if meds is None else meds
-    return meds.fill(norm).select(
+    return fill_ratings(norm, checked_medians(clean)).select(
         "file_name", "line_no", "category", "review_rating", "imputed")
 
 
@@ -156,15 +130,12 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_transactions(landed: DataFrame, meds: CategoryMedians | None = None) -> DataFrame:
-    """Clean rows: flags, normalised text, imputed ratings, age band, region, frequency ordinal.
+def clean_unrated(landed: DataFrame) -> DataFrame:
+    """Clean rows as clean_transactions gives them, but with missing ratings left missing.
 
-    Fails before returning rows if a missing rating cannot be imputed.
+    For reports that use no ratings, which then need no medians.
     """
-    clean = clean_lines(landed)
-    meds = CategoryMedians(clean) if meds is None else meds
-    rows = with_flags(with_normalized_text(clean))
-    rows = meds.fill(rows).withColumns({
+    rows = with_flags(with_normalized_text(clean_lines(landed))).withColumns({
         "age_group": age_group(F.col("age")),
         "region": state_region(F.col("location")),
         "freq_ordinal": freq_ordinal(F.col("frequency_of_purchases")),
@@ -172,6 +143,14 @@ def clean_transactions(landed: DataFrame, meds: CategoryMedians | None = None) -
     return rows.select(*CLEAN_COLUMNS)
 
 
+def clean_transactions(landed: DataFrame) -> DataFrame:
+    """Clean rows: flags, normalised text, imputed ratings, age band, region, frequency ordinal.
+
+    Fails before returning rows if a missing rating cannot be imputed.
+    """
+    return fill_ratings(clean_unrated(landed), checked_medians(clean_lines(landed))).select(*CLEAN_COLUMNS)
+
+
 def rating_null_profile(landed: DataFrame, clean_rows: DataFrame | None = None) -> DataFrame:
     """One row: clean lines, missing ratings before imputation, nulls left after it (must be 0)."""
     clean = clean_lines(landed)

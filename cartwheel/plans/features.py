@@ -176,25 +176,22 @@ def _value_score(col: str, qs: list[float]) -> F.Column:
 
 
 def rfm_scores(rollup: DataFrame) -> DataFrame:
-    """R and M from value quartiles; F from the rank by (freq_ordinal, customer_id).
+    """The rollup's rows with r_score, f_score, m_score and their sum.
 
-    For rank r of n, f_score = 1 + #{k in 1..3 : 4(r - 1) > k(n - 1)}, so equal ordinals can
-    get different scores. Ranks are numbered with a distributed range sort.
+    R and M come from value quartiles, F from the rank by (freq_ordinal, customer_id): for rank
+    r of n, f_score = 1 + #{k in 1..3 : 4(r - 1) > k(n - 1)}, so equal ordinals can get
+    different scores. Ranks are numbered with a distributed range sort.
     """
     edges = checked_quartile_edges(rollup)
-    ranked = number_rows(rollup.select("customer_id", "freq_ordinal", "previous_purchases",
-                                       "total_spend", "subscription"),
-                         ["freq_ordinal", "customer_id"], "_rank")
     n = rollup.count()
     r1 = F.col("_rank") - 1
     f_score = F.lit(1)
     for k in (1, 2, 3):
         f_score = f_score + (r1 * 4 > F.lit(k * (n - 1))).cast("int")
-    scored = ranked.select(
-        "customer_id", "subscription",
-        _value_score("previous_purchases", edges["previous_purchases"]).alias("r_score"),
-        f_score.cast("int").alias("f_score"),
-        _value_score("total_spend", edges["total_spend"]).alias("m_score"))
+    scored = number_rows(rollup, ["freq_ordinal", "customer_id"], "_rank").withColumns({
+        "r_score": _value_score("previous_purchases", edges["previous_purchases"]),
+        "f_score": f_score.cast("int"),
+        "m_score": _value_score("total_spend", edges["total_spend"])}).drop("_rank")
     return scored.withColumn("rfm_sum", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
 
 
@@ -216,9 +213,7 @@ def rfm_segments(rollup: DataFrame) -> DataFrame:
 
 def customer_features(rollup: DataFrame) -> DataFrame:
     """The nine-column feature table, one row per customer of the rollup."""
-    scored = with_churn(with_scores(scaled_components(rollup)))
-    rfm = rfm_scores(rollup).select("customer_id", "rfm_sum")
-    return scored.join(rfm, "customer_id").select(
+    return with_churn(with_scores(scaled_components(rfm_scores(rollup)))).select(
         F.col("customer_id").cast("long").alias("customer_id"),
         F.col("total_spend").cast("long").alias("clv_proxy"),
         _dec("engagement").alias("engagement_score"),

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import age_group, state_region, to_decimal_like_database
-from cartwheel.operators.joins import broadcast_if_small, heavy_keys, hot_key_join
-from cartwheel.operators.ordering import block_offsets, first_in_order, number_rows
+from cartwheel.operators.joins import heavy_keys, hot_key_join
+from cartwheel.operators.ordering import block_offsets, first_in_order, materialize, number_rows
 
 # The season dimension is fixed: name, key and sort order.
 SEASONS: list[tuple[int, str, int]] = [(1, "Winter", 1), (2, "Spring", 2), (3, "Summer", 3), (4, "Fall", 4)]
@@ -101,33 +101,32 @@ def build_star(clean_rows: DataFrame) -> Star:
     """Dimensions and fact from clean rows.
 
     transaction_sk numbers fact rows by file offsets plus position in the file, which needs
-    no global sort: clean rows are already partitioned by file. The customer join splits
-    hot customers (more than 1/1024 of the rows each) into a broadcast join so a customer
-    holding a third of the rows is never one task; the other dimensions are broadcast after
-    a size check.
+    no global sort. The dimensions are written once, so Spark knows their size and broadcasts
+    the small ones. The customer join deals the rows of hot customers (more than 1/1024 of all
+    rows each) over many tasks, so a customer holding a third of the rows is never one task.
     """
     spark = clean_rows.sparkSession
-    cust = dim_customer_with_counts(clean_rows)
-    prod = dim_product(clean_rows)
-    loc = dim_location(clean_rows)
+    cust = materialize(dim_customer_with_counts(clean_rows))
+    prod = materialize(dim_product(clean_rows))
+    loc = materialize(dim_location(clean_rows))
     seasons = dim_season(spark)
 
     rows = clean_rows.where(season_known(F.col("season")))
     in_file = Window.partitionBy("file_name").orderBy("line_no")
     rows = rows.withColumn("_in_file", F.row_number().over(in_file))
     per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = block_offsets(per_file, ["file_name"], "_n", "_file_offset")
-    rows = (rows.join(broadcast_if_small(offsets.select("file_name", "_file_offset")), "file_name")
+    offsets = materialize(block_offsets(per_file, ["file_name"], "_n", "_file_offset").drop("_n"))
+    rows = (rows.join(offsets, "file_name")
             .withColumn("transaction_sk", F.col("_file_offset") + F.col("_in_file")))
 
     season_sk = F.create_map(*[x for sk, name, _ in SEASONS for x in (F.lit(name), F.lit(sk))])
     rows = rows.withColumn("season_sk", F.element_at(season_sk, F.col("season")))
-    rows = rows.join(broadcast_if_small(prod), ["item_purchased", "category"])
-    rows = rows.join(broadcast_if_small(loc.select(F.col("state").alias("location"), "location_sk")),
-                     "location")
+    rows = rows.join(prod, ["item_purchased", "category"])
+    rows = rows.join(loc.select(F.col("state").alias("location"), "location_sk"), "location")
     total = cust.agg(F.sum("_rows")).first()[0] or 0
     hot = heavy_keys(cust, ["customer_id"], "_rows", total)
-    rows = hot_key_join(rows, cust.select("customer_id", "customer_sk"), ["customer_id"], hot)
+    rows = hot_key_join(rows, cust.select("customer_id", "customer_sk"), ["customer_id"], hot,
+                        spread_by=SOURCE_ORDER)
 
     fact = rows.select(
         "file_name", "line_no",

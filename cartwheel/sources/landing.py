@@ -7,7 +7,7 @@ a line twice, so a line is identified by (file_name, line_no), never by its valu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import LINE_COLUMNS, REQUIRED_HEADERS
@@ -41,15 +41,12 @@ def earliest_copies(lines: DataFrame) -> DataFrame:
 
     Copies landed by one delivery are identical; a later re-delivery of the file may differ,
     and the earliest delivery (received_at, then delivery_id) wins, as it does for headers.
-    A NaN rating becomes null. Partitioned by file_name, so later per-file work needs no
-    further shuffle.
+    A NaN rating becomes null. Only the columns that a caller uses are read and moved.
     """
-    values = [c for c in LINE_COLUMNS if c not in ("file_name", "line_no")]
-    first = (lines.repartition("file_name").groupBy("file_name", "line_no")
-             .agg(F.min(F.struct("received_at", "delivery_id", *values)).alias("_c")))
-    return first.select("file_name", "line_no", *[
-        F.nanvl(F.col(f"_c.{c}"), F.lit(None).cast("double")).alias(c) if c == "review_rating"
-        else F.col(f"_c.{c}").alias(c) for c in values])
+    copies = Window.partitionBy("file_name", "line_no").orderBy("received_at", "delivery_id")
+    first = lines.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    return first.select(*[F.nanvl(c, F.lit(None).cast("double")).alias(c) if c == "review_rating" else c
+                          for c in LINE_COLUMNS])
 
 
 def landed_purchases(purchase_lines: DataFrame, delivered_files: DataFrame) -> DataFrame:

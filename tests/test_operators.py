@@ -17,8 +17,8 @@ def test_number_rows_is_dense_and_ordered(spark):
     random.Random(1).shuffle(keys)
     df = spark.createDataFrame(keys, "file string, line bigint").repartition(7)
     expected = {k: i + 1 for i, k in enumerate(sorted(keys))}
-    for small_rows in (0, 1000):
-        numbered = number_rows(df, ["file", "line"], "n", num_partitions=5, small_rows=small_rows)
+    for partitions in (1, 5):
+        numbered = number_rows(df, ["file", "line"], "n", num_partitions=partitions)
         assert {(r.file, r.line): r.n for r in numbered.collect()} == expected
 
 
@@ -29,8 +29,8 @@ def test_block_offsets(spark):
     for name, size in sorted(blocks):
         expected[name] = running
         running += size
-    for small_rows in (0, 1000):
-        got = block_offsets(df, ["name"], "size", num_partitions=4, small_rows=small_rows)
+    for partitions in (1, 4):
+        got = block_offsets(df, ["name"], "size", num_partitions=partitions)
         assert {r.name: r.offset for r in got.collect()} == expected
 
 
@@ -67,7 +67,7 @@ def test_hot_key_join_equals_plain_join(spark):
     ldf = spark.createDataFrame(left, "k long, i long")
     rdf = spark.createDataFrame(right, "k long, v string")
     hot = spark.createDataFrame([(7,)], "k long")
-    got = sorted(tuple(r) for r in hot_key_join(ldf, rdf, ["k"], hot).select("k", "i", "v").collect())
+    got = sorted(tuple(r) for r in hot_key_join(ldf, rdf, ["k"], hot, ["i"]).select("k", "i", "v").collect())
     expected = sorted(tuple(r) for r in ldf.join(rdf, "k").select("k", "i", "v").collect())
     assert got == expected
 
@@ -78,9 +78,7 @@ def test_minmax_scale_constant_column_is_zero(spark):
     assert rows == {1: (0.0, 0.0), 2: (0.0, 100.0), 3: (0.0, 50.0)}
 
 
-def test_quantiles_of_large_histograms_use_distributed_offsets(spark, monkeypatch):
-    from cartwheel.operators import ordering
-    monkeypatch.setattr(ordering, "SMALL_ROWS", 0)
+def test_quantiles_of_two_groups_of_many_values(spark):
     values = list(range(1, 302)) + [7, 7, 7]
     df = spark.createDataFrame([("a", v) for v in values] + [("b", 2 * v) for v in range(1, 41)],
                                "g string, v bigint")

@@ -5,7 +5,6 @@ import os
 import pytest
 
 from cartwheel import jobs
-from cartwheel.operators import ordering
 from cartwheel.plans import features
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -27,7 +26,7 @@ def test_no_python_in_plans(spark, folder, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_scan_reads_only_needed_columns(spark, folder):
+def test_audit_reads_only_needed_columns(spark, folder):
     plan = _plan(jobs.redelivery_audit(spark, folder))
     scans = [line for line in plan.splitlines() if "purchase_lines" in line and "ReadSchema" in line]
     assert scans and all("review_rating" not in s and "customer_id" not in s for s in scans)
@@ -37,8 +36,12 @@ def _customer_windows(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "Window [" in line and "customer_id" in line]
 
 
-def test_large_rankings_use_no_global_window(spark, folder, monkeypatch):
+def test_rankings_use_no_global_window(spark, folder):
     rollup = jobs.customer_rollup(spark, folder)
-    assert _customer_windows(_plan(features.rfm_scores(rollup)))  # small input: one bounded window
-    monkeypatch.setattr(ordering, "SMALL_ROWS", 0)
-    assert not _customer_windows(_plan(features.rfm_scores(rollup)))  # large input: range partitioned
+    assert not _customer_windows(_plan(features.rfm_scores(rollup)))
+
+
+def test_lookup_reports_read_only_their_column(spark, folder):
+    plan = _plan(jobs.age_group(spark, folder))
+    scans = [line for line in plan.splitlines() if "purchase_lines" in line and "ReadSchema" in line]
+    assert scans and all("store_note" not in s and "gender" not in s and "age:bigint" in s for s in scans)
