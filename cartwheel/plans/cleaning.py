@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import age_group, freq_bucket, freq_ordinal, normalize_text, state_region, yes_no
 from cartwheel.operators.ordering import materialize
-from cartwheel.operators.quantiles import medians
 from cartwheel.schemas import FLAG_COLUMNS, INTEGER_COLUMNS, REQUIRED_TEXT_COLUMNS, TEXT_COLUMNS
 
 # Columns whose input rule a line must meet, in the order the rules are checked.
@@ -78,17 +77,12 @@ def category_rating_medians(clean: DataFrame) -> DataFrame:
     and the median (the mean of the two middle ratings for an even count) are read off it.
     """
     raw = clean.groupBy("category", "review_rating").agg(F.count(F.lit(1)).alias("cnt"))
-    hist = materialize(raw.withColumn("category", normalize_text("category"))
-                       .groupBy("category", "review_rating").agg(F.sum("cnt").alias("cnt")))
-    counts = hist.groupBy("category").agg(
-        F.sum(F.when(F.col("review_rating").isNotNull(), F.col("cnt")).otherwise(0)).cast("long")
-        .alias("rated_lines"),
-        F.sum(F.when(F.col("review_rating").isNull(), F.col("cnt")).otherwise(0)).cast("long")
-        .alias("missing_lines"))
-    med = medians(hist.where(F.col("review_rating").isNotNull()), ["category"], "review_rating",
-                  "median_rating")
-    return (counts.join(med.select("category", "median_rating"), "category", "left")
-            .select("category", "median_rating", "rated_lines", "missing_lines"))
+    hist = raw.withColumn("category", normalize_text("category"))
+    rated = F.col("review_rating").isNotNull()
+    return hist.groupBy("category").agg(
+        F.percentile("review_rating", 0.5, F.when(rated, F.col("cnt")).otherwise(0)).alias("median_rating"),
+        F.sum(F.when(rated, F.col("cnt")).otherwise(0)).cast("long").alias("rated_lines"),
+        F.sum(F.when(~rated, F.col("cnt")).otherwise(0)).cast("long").alias("missing_lines"))
 
 
 def checked_medians(clean: DataFrame) -> DataFrame:

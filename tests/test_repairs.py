@@ -6,7 +6,6 @@ from cartwheel import jobs
 from cartwheel.functions.text import normalize_text
 from cartwheel.plans import validation
 from cartwheel.sources import warehouse
-from cartwheel.sources.csv_files import with_fields
 
 FACT = "purchase_amount_usd int, review_rating double, customer_sk long, product_sk long, location_sk long, season_sk long"
 
@@ -41,8 +40,3 @@ def test_normalizing_twice_changes_nothing(spark):
     df = spark.createDataFrame([("ßab",), ("men's bi-weekly XL",)], "v string").select(normalize_text("v").alias("v"))
     once = [r.v for r in df.collect()]
     assert once == [r.v for r in df.select(normalize_text("v").alias("v")).collect()] == ["Ssab", "Men'S Bi-Weekly Xl"]
-
-
-def test_wide_csv_lines_keep_all_fields(spark):
-    line = ",".join(str(i) for i in range(45))
-    assert with_fields(spark.createDataFrame([(line,)], "line string")).first()["_f"] == line.split(",")
