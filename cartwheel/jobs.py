@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.ordering import materialize
-from cartwheel.plans import approx, cleaning, features, loading, marts, star, validation
+from cartwheel.plans import affinity, approx, cleaning, features, loading, marts, star, timeline, validation
 from cartwheel.sources import warehouse
 from cartwheel.sources import landing
 from cartwheel.sources.tables import landing as landing_tables
@@ -241,6 +241,36 @@ def segment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.segment_revenue(clean, _features(clean))
 
 
+# Reports over business dates and customers' baskets
+
+def daily_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.daily_revenue_trend(clean_unrated(spark, base_dir))
+
+
+def customer_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.customer_recency(clean_unrated(spark, base_dir))
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.customer_cohorts(clean_unrated(spark, base_dir))
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.customer_history(clean_unrated(spark, base_dir))
+
+
+def churn_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.churn_backtest(clean_unrated(spark, base_dir))
+
+
+def product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return affinity.product_affinity(clean_unrated(spark, base_dir))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return affinity.product_recommendations(clean_unrated(spark, base_dir))
+
+
 # Approximate statistics
 
 def approx_quartile_edges(spark: SparkSession, base_dir: str) -> DataFrame:

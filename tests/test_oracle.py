@@ -6,7 +6,7 @@ import os
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import cleaning_sql, features_sql, star_sql, validation_sql
+from cartwheel.plans import cleaning_sql, features_sql, star_sql, timeline_sql, validation_sql
 from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 STATEMENTS = {
@@ -53,6 +53,13 @@ STATEMENTS = {
     "rating_by_product": star_sql.RATING_BY_PRODUCT,
     "shipping_payment_mix": star_sql.SHIPPING_PAYMENT_MIX,
     "segment_revenue": star_sql.SEGMENT_REVENUE,
+    "daily_revenue_trend": timeline_sql.DAILY_REVENUE_TREND,
+    "customer_recency": timeline_sql.CUSTOMER_RECENCY,
+    "customer_cohorts": timeline_sql.CUSTOMER_COHORTS,
+    "customer_history": timeline_sql.CUSTOMER_HISTORY,
+    "churn_backtest": timeline_sql.CHURN_BACKTEST,
+    "product_affinity": timeline_sql.PRODUCT_AFFINITY,
+    "product_recommendations": timeline_sql.PRODUCT_RECOMMENDATIONS,
     "unresolved_keys": validation_sql.UNRESOLVED_KEYS,
     "orphan_fact_rows": validation_sql.ORPHAN_FACT_ROWS,
     "revenue_summary": validation_sql.REVENUE_SUMMARY,
