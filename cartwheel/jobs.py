@@ -7,11 +7,13 @@ audit jobs, the stored warehouse tables `stored_dim_customer`, ..., `stored_cust
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.ordering import materialize
-from cartwheel.plans import affinity, approx, cleaning, features, loading, marts, star, timeline, validation
+from cartwheel.plans import (affinity, appending, approx, cleaning, features, loading, marts, repair, star, timeline,
+                             validation)
 from cartwheel.sources import warehouse
 from cartwheel.sources import landing
 from cartwheel.sources.tables import landing as landing_tables
@@ -356,3 +358,19 @@ def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full refresh into the folder `full_refresh` under the session's warehouse directory."""
     out = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "full_refresh")
     return loading.full_refresh(spark, base_dir, out)
+
+
+def warehouse_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append all clean purchases to the stored warehouse, in a new folder of the warehouse directory."""
+    target = appending.AppendedWarehouse(_stored(spark, base_dir), _new_folder(spark, "appended"))
+    return target.append(clean_transactions(spark, base_dir), "first").select(
+        "file_name", "line_no", "transaction_sk", "customer_sk", "product_sk", "location_sk", "season_sk", "purchase_amount_usd")
+
+
+def warehouse_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair the stored warehouse into a new folder of the warehouse directory."""
+    return repair.repair_warehouse(_stored(spark, base_dir), _new_folder(spark, "repaired"))
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"{name}-{uuid.uuid4().hex}")

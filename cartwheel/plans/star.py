@@ -25,7 +25,7 @@ def dim_season(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(SEASONS, "season_sk int, season_name string, sort_order int")
 
 
-def _first_position(rows: DataFrame, keys: list[str], values: list[str] | None = None) -> DataFrame:
+def first_rows(rows: DataFrame, keys: list[str], values: list[str] | None = None) -> DataFrame:
     """One row per key with the source position of its first row (and that row's values)."""
     first = rows.groupBy(*keys).agg(first_in_order(SOURCE_ORDER, values or [], alias="_f"),
                                     F.count(F.lit(1)).alias("_rows"))
@@ -38,7 +38,7 @@ def dim_customer_with_counts(clean_rows: DataFrame) -> DataFrame:
     """dim_customer plus `_rows`, each customer's number of clean rows (kept for skew handling)."""
     values = ["age", "gender", "subscription_status", "previous_purchases",
               "frequency_of_purchases", "freq_ordinal"]
-    first = _first_position(clean_rows, ["customer_id"], values)
+    first = first_rows(clean_rows, ["customer_id"], values)
     keyed = number_rows(first, ["_file", "_line"], "_sk")
     return (keyed.select(
         F.col("_sk").cast("int").alias("customer_sk"),
@@ -59,14 +59,14 @@ def dim_customer(clean_rows: DataFrame) -> DataFrame:
 
 def dim_product(clean_rows: DataFrame) -> DataFrame:
     """Distinct (item, category) pairs numbered by first appearance."""
-    first = _first_position(clean_rows, ["item_purchased", "category"])
+    first = first_rows(clean_rows, ["item_purchased", "category"])
     keyed = number_rows(first, ["_file", "_line"], "_sk")
     return keyed.select(F.col("_sk").cast("int").alias("product_sk"), "item_purchased", "category")
 
 
 def dim_location(clean_rows: DataFrame) -> DataFrame:
     """Distinct normalised locations as states with their region, numbered by first appearance."""
-    first = _first_position(clean_rows, ["location"])
+    first = first_rows(clean_rows, ["location"])
     keyed = number_rows(first, ["_file", "_line"], "_sk")
     return keyed.select(F.col("_sk").cast("int").alias("location_sk"), F.col("location").alias("state"),
                         state_region(F.col("location")).alias("region"))

@@ -4,7 +4,8 @@ The fact's transaction_sk has no fixed order, so statements that need fact rows
 clean rows with a known season and their dimension keys.
 """
 
-from cartwheel.plans.cleaning_sql import BAD_ROW_QUARANTINE, CLEAN_TRANSACTIONS, FILE_HEADER_CHECK, LANDED_PURCHASES
+from cartwheel.plans.cleaning_sql import (BAD_ROW_QUARANTINE, CLEAN_TRANSACTIONS, FILE_HEADER_CHECK, LANDED_PURCHASES,
+                                          norm)
 from cartwheel.plans.features_sql import CUSTOMER_FEATURES
 
 _SEASONS = "('Winter', 'Spring', 'Summer', 'Fall')"
@@ -132,3 +133,31 @@ LEFT JOIN (SELECT customer_sk, count(*) AS purchases, sum(purchase_amount_usd) A
            FROM ({_FACT_ROWS}) GROUP BY 1) p ON d.customer_sk = p.customer_sk
 GROUP BY 1
 """
+
+
+def _matched(dimension: str, key: str, members: dict[str, str]) -> str:
+    """The smallest stored key of each member of a dimension."""
+    values = ", ".join(f"{value} AS {name}" for name, value in members.items())
+    known = " AND ".join(f"{value} IS NOT NULL" for value in members.values())
+    return f"SELECT {values}, min({key}) AS known FROM stored_{dimension} WHERE {known} GROUP BY {', '.join(map(str, range(1, len(members) + 1)))}"
+
+
+def _keys(dimension: str, key: str, members: dict[str, str]) -> str:
+    """Members of the clean rows: their stored key, or a new one by first appearance."""
+    names = ", ".join(members)
+    return f"""
+SELECT {names}, coalesce(known, (SELECT max({key}) FROM stored_{dimension})
+       + row_number() OVER (PARTITION BY known IS NULL ORDER BY place)) AS {key}
+FROM (SELECT {names}, min((file_name, line_no)) AS place FROM clean GROUP BY {names}) LEFT JOIN ({_matched(dimension, key, members)}) USING ({names})
+"""
+
+
+# Fact rows that the clean rows add to the stored warehouse, without transaction_sk, which has no fixed order.
+WAREHOUSE_APPEND = f"""
+WITH clean AS MATERIALIZED ({CLEAN_TRANSACTIONS})
+SELECT file_name, line_no, customer_sk, product_sk, location_sk, s.known AS season_sk, purchase_amount_usd
+FROM clean JOIN ({_matched('dim_season', 'season_sk', {'season': norm('season_name')})}) s USING (season)
+JOIN ({_keys('dim_customer', 'customer_sk', {'customer_id': 'customer_id'})}) USING (customer_id)
+JOIN ({_keys('dim_product', 'product_sk', {'item_purchased': norm('item_purchased'), 'category': norm('category')})}) USING (item_purchased, category)
+JOIN ({_keys('dim_location', 'location_sk', {'location': norm('state')})}) USING (location)
+"""

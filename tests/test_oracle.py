@@ -60,6 +60,7 @@ STATEMENTS = {
     "churn_backtest": timeline_sql.CHURN_BACKTEST,
     "product_affinity": timeline_sql.PRODUCT_AFFINITY,
     "product_recommendations": timeline_sql.PRODUCT_RECOMMENDATIONS,
+    "warehouse_repair": validation_sql.WAREHOUSE_REPAIR,
     "unresolved_keys": validation_sql.UNRESOLVED_KEYS,
     "orphan_fact_rows": validation_sql.ORPHAN_FACT_ROWS,
     "revenue_summary": validation_sql.REVENUE_SUMMARY,
