@@ -9,7 +9,6 @@ to end. The few pieces left in unfinished sequences are gathered and laid end to
 from __future__ import annotations
 
 import os
-import re
 from itertools import chain
 
 import numpy as np
@@ -19,34 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import corpus, stored
-from cartwheel.llm.wordkeys import BYTE_VALUES, SPACE, Texts, running, small_parts, window_keys
+from cartwheel.llm.token_counts import WordSplitter
+from cartwheel.llm.wordkeys import BYTE_VALUES, Texts, running, small_parts, window_keys
 
 SEQUENCE = 2048
 END = 1  # token id that closes a document
 CLASSES = 32
 IDS_KEPT = 10_000_000  # token ids of words that a task remembers
-#: A token never reaches from a word into the white space after it, so texts can be tokenized
-#: word by word, each with the white space before it. Other white space than this joins up
-#: with blanks; texts that have it are tokenized whole.
-OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
-class Tokens:
+class Tokens(WordSplitter):
     """Token ids of texts; the ids of words seen before are remembered, found by the word's key."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
+        super().__init__(path)
         self.forget()
 
     def forget(self) -> None:
         self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where a key's ids lie
 
-    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+    def learn(self, keys: np.ndarray, words: list[bytes]) -> None:
         """Add the ids of words with new keys, given in order."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = self.tokens_of(words)
         count = np.fromiter(map(len, found), np.int64, len(found))
         at = np.searchsorted(self.keys, keys)
         self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(count) - count)
@@ -57,23 +51,16 @@ class Tokens:
         if len(self.ids) > IDS_KEPT:
             self.forget()
         texts = Texts(column)
-        space = SPACE[texts.data]
-        end = np.zeros(len(space) + 1, bool)  # whether a word ends before this place
-        end[1:-1] = ~space[:-1] & space[1:]
-        for i, text in enumerate(column.to_pylist()):
-            if OTHER_SPACE.search(text or ""):
-                end[texts.bounds[i]:texts.bounds[i + 1]] = False
-        end[texts.bounds] = True
-        edges = np.flatnonzero(end)
-        starts, ends = edges[:-1], edges[1:]
+        starts = self.words(texts)
+        ends = np.append(starts[1:], len(texts.data))[:len(starts)]
         keys, sample, which = np.unique(window_keys(running(BYTE_VALUES[texts.data]), starts, ends), return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, keys)
         new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys)
-        self.learn(keys[new], [texts.data[starts[i]:ends[i]].tobytes().decode() for i in sample[new]])
+        self.learn(keys[new], [texts.data[starts[i]:ends[i]].tobytes() for i in sample[new]])
         at = np.searchsorted(self.keys, keys)[which]
         reach = np.concatenate([[0], np.cumsum(self.count[at])])
         ids = self.ids[np.repeat(self.first[at] - reach[:-1], self.count[at]) + np.arange(reach[-1])]
-        bounds = reach[np.searchsorted(ends, texts.bounds[1:], side="right")]
+        bounds = reach[np.searchsorted(starts, texts.bounds[1:])]
         return [np.append(part, np.uint32(END)) for part in np.split(ids, bounds)[:-1]]
 
 
@@ -174,7 +161,7 @@ def _gather(batches):
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize all documents, each closed by token 1, and pack them into 2048-token sequences.
 
-    `tokenizer_path` names a file of the `tokenizers` library, on every machine; by default
+    `tokenizer_path` names a byte-level BPE file of the `tokenizers` library, on every machine; by default
     byte_bpe_50k.json in the folder TOKENIZER_DIR. Returns one row per piece: id, start and
     length in its document, ids (unsigned 32-bit little-endian), doc_tokens, sequence_id and
     offset there. Every token lies in exactly one piece. A sequence is full but for at most

@@ -36,6 +36,17 @@ PADDING = 16
 CONTRACTIONS = {SHORT: [b"s", b"t", b"m", b"d"], LONG: [b"re", b"ve", b"ll"]}
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that a byte-level tokenizer writes for each byte: printable ones stand for
+    themselves, the others for the letters from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 def _transducer() -> tuple[np.ndarray, np.ndarray]:
     """Next state, and whether a word begins, by 8 * kind + state."""
     begun = {LETTER: IN_LETTERS, DIGIT: IN_DIGITS, OTHER: IN_OTHERS, WHITE: IN_WHITE, SHORT: ONE_LEFT,
@@ -78,8 +89,8 @@ def word_begins(kinds: np.ndarray) -> np.ndarray:
     return begins.T.ravel()[:len(kinds)]
 
 
-class TokenCounter:
-    """The compiled tokenizer of one task."""
+class WordSplitter:
+    """The compiled split of a tokenizer."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
@@ -93,11 +104,8 @@ class TokenCounter:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         names = sorted((t["content"].encode() for t in added), key=len, reverse=True)
         self.special = re.compile(b"|".join(map(re.escape, names))) if names else None
+        self.special_firsts = {name[:1] for name in names}
         self.kinds = np.full(0x110000, PADDING, np.uint8)  # of characters; PADDING: not met yet
-        self.forget()
-
-    def forget(self) -> None:
-        self.words, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def kinds_of(self, points: np.ndarray) -> np.ndarray:
         """Letter, digit, white space or other, as the tokenizer itself tells characters apart."""
@@ -135,38 +143,54 @@ class TokenCounter:
         kinds[firsts] += FIRST
         return at[word_begins(kinds)]
 
-    def counts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Tokens of each word."""
-        keys, sample, which = np.unique(window_keys(running(BYTE_VALUES[data]), starts, ends),
-                                        return_index=True, return_inverse=True)
-        if len(self.words) > WORDS_KEPT:
-            self.forget()
-        at = np.searchsorted(self.words, keys)
-        new = np.flatnonzero(np.append(self.words, np.uint64(0))[at] != keys)
-        found = self.tokenizer.encode_batch_fast([data[starts[i]:ends[i]].tobytes().decode(errors="replace") for i in sample[new]],
-                                                 add_special_tokens=False)
-        self.words = np.insert(self.words, at[new], keys[new])
-        self.tokens = np.insert(self.tokens, at[new], np.fromiter(map(len, found), np.int64, len(found)))
-        return self.tokens[np.searchsorted(self.words, keys)][which]
+    def words(self, texts: Texts) -> np.ndarray:
+        """Where the words of all texts begin; a special token's own text is one word."""
+        data, bounds = texts.data, texts.bounds
+        if not len(data):
+            return np.zeros(0, np.int64)
+        named = [m.span() for m in self.special.finditer(data)] if self.special else []
+        named = np.array([(low, high) for low, high in named if bounds[np.searchsorted(bounds, low, side="right")] >= high],
+                         np.int64).reshape(-1, 2)
+        starts = self.split(data, np.unique(np.concatenate([bounds, named.ravel()])))
+        if len(named):
+            last = np.maximum(np.searchsorted(named[:, 0], starts, side="right") - 1, 0)
+            starts = starts[(starts <= named[last, 0]) | (starts >= named[last, 1])]
+        return starts
+
+
+    def tokens_of(self, words: list[bytes]) -> list[list[int]]:
+        """Token ids of single words."""
+        model, special = self.tokenizer.model, self.special
+        return [[self.tokenizer.token_to_id(word.decode())] if special and word[:1] in self.special_firsts and special.fullmatch(word)
+                else [token.id for token in model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))] for word in words]
+
+
+class TokenCounter(WordSplitter):
+    """The token counts of one task's texts; those of words seen before are remembered."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def count(self, column: pa.Array) -> np.ndarray:
         """Tokens of each text; null counts as empty."""
+        if len(self.known) > WORDS_KEPT:
+            self.forget()
         texts = Texts(column)
-        data, bounds, named = texts.data, texts.bounds, []
-        if not len(data):
-            return np.zeros(len(column), np.int64)
-        if self.special:
-            named = [m.span() for m in self.special.finditer(data)]
-            named = [(low, high) for low, high in named if bounds[np.searchsorted(bounds, low, side="right")] >= high]
-            bounds = np.unique(np.concatenate([bounds, np.array(named, np.int64).ravel()]))
-        starts = self.split(data, bounds)
-        tokens = self.counts(data, starts, np.append(starts[1:], len(data)))
-        for low, high in named:  # a special token's own text is one token
-            low, high = np.searchsorted(starts, (low, high))
-            tokens[low:high] = 0
-            tokens[low] = 1
-        totals = np.append(0, np.cumsum(tokens))[np.searchsorted(starts, texts.bounds)]
-        return np.diff(totals)
+        starts = self.words(texts)
+        ends = np.append(starts[1:], len(texts.data))[:len(starts)]
+        keys, sample, which = np.unique(window_keys(running(BYTE_VALUES[texts.data]), starts, ends),
+                                        return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, keys)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != keys)
+        found = self.tokens_of([texts.data[starts[i]:ends[i]].tobytes() for i in sample[new]])
+        self.known = np.insert(self.known, at[new], keys[new])
+        self.tokens = np.insert(self.tokens, at[new], np.fromiter(map(len, found), np.int64, len(found)))
+        tokens = self.tokens[np.searchsorted(self.known, keys)][which]
+        return np.diff(np.append(0, np.cumsum(tokens))[np.searchsorted(starts, texts.bounds)])
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, limit: int = TOKEN_LIMIT,
