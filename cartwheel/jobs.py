@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.ordering import materialize
-from cartwheel.plans import (affinity, appending, approx, cleaning, features, loading, marts, repair, star, timeline,
+from cartwheel.plans import (affinity, appending, approx, cleaning, dashboard, features, loading, marts, repair, star, timeline,
                              validation)
 from cartwheel.sources import warehouse
 from cartwheel.sources import landing
@@ -273,6 +273,14 @@ def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return affinity.product_recommendations(clean_unrated(spark, base_dir))
 
 
+def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.dashboard_cube(clean_unrated(spark, base_dir))
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.segment_migration(clean_unrated(spark, base_dir))
+
+
 # Approximate statistics
 
 def approx_quartile_edges(spark: SparkSession, base_dir: str) -> DataFrame:

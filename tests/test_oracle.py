@@ -6,7 +6,7 @@ import os
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import cleaning_sql, features_sql, star_sql, timeline_sql, validation_sql
+from cartwheel.plans import cleaning_sql, dashboard_sql, features_sql, star_sql, timeline_sql, validation_sql
 from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 STATEMENTS = {
@@ -61,6 +61,8 @@ STATEMENTS = {
     "product_affinity": timeline_sql.PRODUCT_AFFINITY,
     "product_recommendations": timeline_sql.PRODUCT_RECOMMENDATIONS,
     "warehouse_repair": validation_sql.WAREHOUSE_REPAIR,
+    "dashboard_cube": dashboard_sql.DASHBOARD_CUBE,
+    "segment_migration": dashboard_sql.SEGMENT_MIGRATION,
     "unresolved_keys": validation_sql.UNRESOLVED_KEYS,
     "orphan_fact_rows": validation_sql.ORPHAN_FACT_ROWS,
     "revenue_summary": validation_sql.REVENUE_SUMMARY,
