@@ -3,8 +3,10 @@
 Every detected value gets a made-up one of its type: digits stay digits, letters keep their
 case and script, names keep their gender's ending. The same value gets the same surrogate in
 every document, and different values never share one; each part of a name has its own, which
-also replaces it where the document uses it without a title. A table of all distinct values is
-checked for collisions, and those that collide are drawn again. Built-in expressions only.
+also replaces it where the document uses it without a title. Surnames have no gender, so the
+members of a family share theirs. A table of all distinct values is checked for collisions, and
+those that collide are drawn again, after some draws with more characters. Built-in expressions
+only.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ TYPES = {
     "woman": rf"(?<!\p{{L}}){FEMALE}{NAME}",
 }
 ENTITY = "|".join(TYPES.values())
+NAMES = ["man", "woman", "surname"]
+SAME_LENGTH = 6  # draws before surrogates grow, as their format may have too few
 TITLE = f"^(?:{MALE}|{FEMALE})"
 LATIN = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pe", "ra", "si", "ta", "ve", "wi", "jo", "lu"]
 CYRILLIC = ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "пе", "ра", "си", "та", "ве", "ви", "жо", "лу"]
@@ -61,7 +65,8 @@ def _named(value: Column, kind: Column, digest: Column, attempt: int) -> Column:
         syllables = F.transform(F.sequence(F.lit(0), F.lit(2 + attempt)), lambda i: F.get(
             F.when(cyrillic, F.array(*map(F.lit, CYRILLIC))).otherwise(F.array(*map(F.lit, LATIN))),
             _draw(digest, w * 20 + i, 16)))
-        ending = F.when(kind == "woman", F.when(cyrillic, "на").otherwise("na")).otherwise(F.when(cyrillic, "н").otherwise("n"))
+        ending = (F.when(kind == "woman", F.when(cyrillic, "на").otherwise("na"))
+                  .when(kind == "man", F.when(cyrillic, "н").otherwise("n")).otherwise(""))
         return F.initcap(F.concat(F.array_join(syllables, ""), F.when(w == 0, ending).otherwise("")))
     return F.array_join(F.transform(F.split(value, " "), word), " ")
 
@@ -69,6 +74,9 @@ def _named(value: Column, kind: Column, digest: Column, attempt: int) -> Column:
 def _surrogate(key: str, attempt: int) -> Column:
     kind, value = F.col("kind"), F.col("value")
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt)), kind, value), 512)
+    longer = "0" * max(0, attempt - SAME_LENGTH)
+    value = (F.when(kind == "email", F.concat(F.lit(longer), value)).when(kind == "address", F.concat(value, F.lit(".0" * len(longer))))
+             .when(~kind.isin(NAMES), F.concat(value, F.lit(longer))).otherwise(value)) if longer else value
     host = F.split_part(value, F.lit("@"), F.lit(2))
     email = F.concat(_scrambled(F.concat(F.split_part(value, F.lit("@"), F.lit(1)), F.lit("@"),
                                          F.split_part(host, F.lit("."), F.lit(1))), digest),
@@ -79,7 +87,7 @@ def _surrogate(key: str, attempt: int) -> Column:
     prefix = F.regexp_extract(value, "^(AKIA|ASIA|ghp_|sk-)?", 1)
     secret = F.concat(prefix, _scrambled(F.substring(value, F.length(prefix) + 1, F.length(value)), digest))
     return (F.when(kind == "email", email).when(kind == "address", octets).when(kind == "phone", phone)
-            .when(kind == "secret", secret).when(kind.isin("man", "woman"), _named(value, kind, digest, attempt))
+            .when(kind == "secret", secret).when(kind.isin(NAMES), _named(value, kind, digest, attempt))
             .otherwise(_scrambled(value, digest)))
 
 
@@ -112,9 +120,11 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found = texts.select("id", "tie", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "match"))
     kind = F.coalesce(*(F.when(F.col("match").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in TYPES.items()))
     found = stored(found.withColumn("kind", kind).withColumn("value", F.regexp_replace("match", TITLE, "")))
-    named = F.col("kind").isin("man", "woman")
+    named = F.col("kind").isin(NAMES)
+    words = F.when(named, F.split("value", " ")).otherwise(F.array("value"))
     pieces = found.select("id", "tie", "at", "kind", F.regexp_extract("match", f"({TITLE})?", 1).alias("title"),
-                          F.posexplode(F.when(named, F.split("value", " ")).otherwise(F.array("value"))).alias("nth", "value"))
+                          F.size(words).alias("words"), F.posexplode(words).alias("nth", "value"))
+    pieces = pieces.withColumn("kind", F.when(named & (F.col("nth") == F.col("words") - 1), "surname").otherwise(F.col("kind")))
     table = surrogate_table(pieces.select("kind", "value"), key)
     pieces = pieces.join(table, ["kind", "value"]).groupBy("id", "tie", "at").agg(
         F.first("title").alias("title"), F.first(named).alias("named"),
