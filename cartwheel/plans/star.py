@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import age_group, state_region, to_decimal_like_database
 from cartwheel.operators.joins import heavy_keys, hot_key_join
-from cartwheel.operators.ordering import block_offsets, first_in_order, materialize, number_rows
+from cartwheel.operators.ordering import first_in_order, materialize, number_rows
 
 # The season dimension is fixed: name, key and sort order.
 SEASONS: list[tuple[int, str, int]] = [(1, "Winter", 1), (2, "Spring", 2), (3, "Summer", 3), (4, "Fall", 4)]
@@ -100,8 +100,8 @@ def fact_dropped_rows(clean_rows: DataFrame) -> DataFrame:
 def build_star(clean_rows: DataFrame) -> Star:
     """Dimensions and fact from clean rows.
 
-    transaction_sk numbers fact rows by file offsets plus position in the file, which needs
-    no global sort. The dimensions are written once, so Spark knows their size and broadcasts
+    transaction_sk numbers fact rows in source order with a distributed range sort, so one very
+    large file is no single task. The dimensions are written once, so Spark knows their size and broadcasts
     the small ones. The customer join deals the rows of hot customers (more than 1/1024 of all
     rows each) over many tasks, so a customer holding a third of the rows is never one task.
     """
@@ -111,14 +111,7 @@ def build_star(clean_rows: DataFrame) -> Star:
     loc = materialize(dim_location(clean_rows))
     seasons = dim_season(spark)
 
-    rows = clean_rows.where(season_known(F.col("season")))
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    rows = rows.withColumn("_in_file", F.row_number().over(in_file))
-    per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = materialize(block_offsets(per_file, ["file_name"], "_n", "_file_offset").drop("_n"))
-    rows = (rows.join(offsets, "file_name")
-            .withColumn("transaction_sk", F.col("_file_offset") + F.col("_in_file")))
-
+    rows = number_rows(clean_rows.where(season_known(F.col("season"))), SOURCE_ORDER, "transaction_sk")
     season_sk = F.create_map(*[x for sk, name, _ in SEASONS for x in (F.lit(name), F.lit(sk))])
     rows = rows.withColumn("season_sk", F.element_at(season_sk, F.col("season")))
     rows = rows.join(prod, ["item_purchased", "category"])

@@ -4,7 +4,6 @@ import random
 import statistics
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import hot_key_join
 from cartwheel.operators.ordering import block_offsets, first_in_order, number_rows
