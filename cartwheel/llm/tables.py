@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,44 @@ def stored(df: DataFrame) -> DataFrame:
     Later steps then start from files that survive a lost executor. The folder is deleted
     when the session's file system closes.
     """
+    return _written(df)[0]
+
+
+def _written(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The table that `stored` returns, and what deletes its folder."""
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path), lambda: files.delete(hadoop_path, True)
+
+
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Scratch:
+    """Tables of a job of many steps, on disk only as long as a later step reads them."""
+
+    def __init__(self) -> None:
+        self._deletions: dict[DataFrame, Callable[[], None]] = {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write `df` as `stored` does; the shuffle files behind it go once it is written."""
+        conf = df.sparkSession.conf
+        before = conf.get(CLEAN_SHUFFLES, "false")
+        conf.set(CLEAN_SHUFFLES, "true")
+        try:
+            table, self._deletions[table] = _written(df)
+        finally:
+            conf.set(CLEAN_SHUFFLES, before)
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that `store` returned; nothing may read them any more."""
+        for table in tables:
+            self._deletions.pop(table)()
 
 
 def corpus(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
