@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import stored
+from cartwheel.llm.tables import Scratch
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,8 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     ones, are linked to its smallest neighbour. The number of links never grows, a hot id is
     only ever joined and counted, and the rounds needed grow with the logarithm of the size.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                   .filter("u <> v").distinct())
+    scratch = Scratch()
+    edges = scratch.store(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                          .filter("u <> v").distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -27,7 +28,9 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "u").select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")),
             F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.*")
-        edges = stored(small.filter("u <> v").distinct())
+        linked = scratch.store(small.filter("u <> v").distinct())
+        scratch.drop(edges)
+        edges = linked
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -1,33 +1,41 @@
 """Near-copies of documents by a chosen-path similarity join on word shingles.
 
-Documents are branched into the nodes of several independent trees. At each level a document
-follows its minwise shingle under that level's own hash function, so similar documents tend
-to stay together. A node of few documents is compared exhaustively; a larger one is branched
-further, and its members are also compared with its first document, which joins up a large
-group of near-copies without forming its pairs. Sketches choose the candidates; a link counts
-only after the full shingle sets have been compared.
+Documents are branched in several independent trees. At each level a document follows its
+minwise shingle under that level's own hash function, so similar documents tend to stay
+together. All documents are sorted by their paths, which puts every node of every level side by
+side and lets Spark deal a crowded node to several tasks. A small node is compared
+exhaustively. A larger one is branched further, and its members are also compared with its most
+central one, which joins up a large group of near-copies without forming its pairs.
+
+The trees are walked twice: first for each document's likeliest partner, then for the pairs that
+would still join two groups. Sketches choose the candidates; a link counts only after the full
+shingle sets have been compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
-from cartwheel.llm.tables import corpus, stored
+from cartwheel.llm.tables import Scratch, corpus
 from cartwheel.llm.wordkeys import Texts, distinct, mixed, small_parts, window_keys, running
 
 SHINGLE = 5
 PERCENT = 75  # similarity from which documents are linked
-TREES = 16
-DEPTH = 6  # minwise shingles a tree can branch by
-NODE = 24  # documents that a node may hold to be compared exhaustively
-BLOCK = 500  # documents compared at once where nodes stay large
-#: A sketch of 96 minwise shingles estimates a similarity of 0.75 with a deviation of 0.044;
+TREES = 12
+DEPTH = 6  # minwise shingles a tree branches by
+NODE = 24  # neighbours in path order that a document is compared with: all others of a node of up to 25
+STEPS = [6, 8, 10, 12, 14, 16]  # bytes of a path down to each level
+CHUNK = 1 << 16  # rows that a task holds at once
+#: A sketch of 72 minwise shingles estimates a similarity of 0.75 with a deviation of 0.051;
 #: pairs estimated over four deviations lower are not looked at further.
-ESTIMATE = 0.57
+ESTIMATE = 0.54
+CERTAIN = 0.85  # estimate from which a document rather joins its node's central one than a closer partner
 FACTORS = np.random.default_rng(11).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 
 
@@ -45,62 +53,151 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-SKETCH = "id long, tie long, n long, key1 long, key2 long, sketch binary"
+SKETCH = "id long, tie long, n long, key1 long, key2 long, paths binary, sketch binary"
 
 
-def _sketches(batches):
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, identity, tree paths and sketch of each text's shingle set."""
     for batch in batches:
         for part in small_parts(batch, "text"):
             sets = shingle_sets(part["text"])
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
             key1, key2 = np.zeros(len(sets), np.int64), np.zeros(len(sets), np.int64)
-            sketch = [b""] * len(sets)
+            paths, sketch = [b""] * len(sets), [b""] * len(sets)
             if len(full):
                 shingles = np.concatenate(sets)
                 starts = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
                 key1[full] = np.add.reduceat(mixed(shingles, 1), starts).view(np.int64)
                 key2[full] = np.add.reduceat(mixed(shingles, 2), starts).view(np.int64)
-                least = np.stack([np.minimum.reduceat((shingles * f >> np.uint64(32)).astype(np.uint32), starts)
-                                  for f in FACTORS], axis=1)
-                for i, row in zip(full, least):
-                    sketch[i] = row.tobytes()
+                least = mixed(np.stack([np.minimum.reduceat(shingles * f, starts) for f in FACTORS], axis=1))
+                octets = least.view(np.uint8).reshape(len(full), TREES, DEPTH, 8)
+                ways = np.concatenate([octets[:, :, 0, :STEPS[0]], octets[:, :, 1:, :2].reshape(len(full), TREES, -1)], axis=2)
+                for i, way, row in zip(full, ways, octets[..., 7].reshape(len(full), -1)):
+                    paths[i], sketch[i] = way.tobytes(), row.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [part["id"], part["tie"], pa.array(sizes, pa.int64()), pa.array(key1), pa.array(key2),
-                 pa.array(sketch, pa.binary())], names=["id", "tie", "n", "key1", "key2", "sketch"])
-
-
-PAIR = "a long, a_tie long, b long, b_tie long, likeness double"
-
-
-def _node_pairs(batches):
-    """Pairs inside each small node whose sketches are alike."""
-    for batch in batches:
-        out = []
-        for members in batch["members"].to_pylist():
-            members.sort(key=lambda m: (m["id"], m["tie"]))
-            sketches = np.stack([np.frombuffer(m["sketch"], np.uint32) for m in members])
-            for j in range(1, len(members)):
-                alike = (sketches[:j] == sketches[j]).mean(axis=1)
-                for i in np.flatnonzero(alike >= ESTIMATE):
-                    out.append((members[i]["id"], members[i]["tie"], members[j]["id"], members[j]["tie"], alike[i]))
-        yield _pair_batch(out)
-
-
-def _alike(batches):
-    """Pairs given with both sketches, kept if those are alike."""
-    for batch in batches:
-        sides = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(len(batch), -1) for c in ("left", "right")]
-        likeness = (sides[0] == sides[1]).mean(axis=1) if len(batch) else np.zeros(0)
-        rows = pa.RecordBatch.from_arrays([*(batch[c] for c in ("a", "a_tie", "b", "b_tie")), pa.array(likeness)],
-                                          names=["a", "a_tie", "b", "b_tie", "likeness"])
-        yield rows.filter(pa.array(likeness >= ESTIMATE))
-
-
-def _pair_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[]] * 5
-    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.float64())],
-                                      names=["a", "a_tie", "b", "b_tie", "likeness"])
+                 pa.array(paths, pa.binary()), pa.array(sketch, pa.binary())],
+                names=["id", "tie", "n", "key1", "key2", "paths", "sketch"])
+
+
+class _Walk:
+    """Rows of the trees in path order, and the comparisons that their nodes ask for."""
+
+    def __init__(self, rows: pa.Table):
+        def matrix(name: str) -> np.ndarray:
+            return np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8).reshape(len(rows), -1)
+        self.id, self.tie, self.component = (rows[c].to_numpy() for c in ("id", "tie", "component"))
+        self.sketch, path = matrix("sketch"), matrix("path")
+        new = np.ones((len(rows), len(STEPS)), bool)
+        for level, step in enumerate(STEPS):
+            new[1:, level] = (path[1:, :step] != path[:-1, :step]).any(axis=1)
+        self.node = np.cumsum(new, axis=0)  # of each row, by level
+
+    def likeness(self, i: np.ndarray, j: np.ndarray | int) -> np.ndarray:
+        return (self.sketch[i] == self.sketch[j]).mean(axis=1)
+
+    def neighbours(self, apart: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(rows, earlier rows, likeness) of alike rows close together in a node; if `apart`, of two components."""
+        for shift in range(1, NODE + 1):
+            i = np.flatnonzero(self.node[shift:, 0] == self.node[:-shift, 0]) + shift
+            if not len(i):
+                return
+            if apart:
+                i = i[self.component[i] != self.component[i - shift]]
+            alike = self.likeness(i, i - shift)
+            i, alike = i[alike >= ESTIMATE], alike[alike >= ESTIMATE]
+            yield i, i - shift, alike
+
+    def large(self, level: int) -> Iterator[np.ndarray]:
+        """Rows of each node of a level that holds more than close neighbours."""
+        edges = np.flatnonzero(np.diff(self.node[:, level], prepend=0, append=-1))
+        for k in np.flatnonzero(np.diff(edges) > NODE + 1):
+            yield np.arange(edges[k], edges[k + 1])
+
+    def centres(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """(rows, central row, likeness) of the rows of each large node that are like its most central one."""
+        columns = 256 * np.arange(self.sketch.shape[1])
+        for level in range(len(STEPS)):
+            for rows in self.large(level):
+                counts = np.bincount((self.sketch[rows] + columns).ravel(), minlength=256 * len(columns))
+                usual = counts.reshape(-1, 256).argmax(axis=1)
+                centre = rows[(self.sketch[rows] == usual).sum(axis=1).argmax()]
+                alike = self.likeness(rows, centre)
+                near = (alike >= ESTIMATE) & (rows != centre)
+                yield rows[near], centre, alike[near]
+
+
+def _walking(found: Callable[[_Walk], pa.RecordBatch]):
+    def walk(batches):
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= CHUNK:
+                yield found(_Walk(pa.Table.from_batches(held)))
+                held, count = [], 0
+        if count:
+            yield found(_Walk(pa.Table.from_batches(held)))
+    return walk
+
+
+PARTNER = "id long, tie long, likeness double, a long, a_tie long"
+
+
+def _partners(walk: _Walk) -> pa.RecordBatch:
+    """The likeliest partner of each row, or itself where it only is the partner of others."""
+    size = len(walk.id)
+    best, partner, seen = np.zeros(size), np.arange(size), np.zeros(size, bool)
+    for i, j, alike in walk.neighbours(apart=False):
+        seen[i] = seen[j] = True
+        swap = (walk.id[i] < walk.id[j]) | (walk.id[i] == walk.id[j]) & (walk.tie[i] < walk.tie[j])
+        later, earlier = np.where(swap, j, i), np.where(swap, i, j)
+        for side in (swap, ~swap):  # no row is twice in one side
+            better = side & (alike > best[later])
+            best[later[better]], partner[later[better]] = alike[better], earlier[better]
+    for rows, centre, alike in walk.centres():
+        seen[rows] = seen[centre] = True
+        score = alike + (alike >= CERTAIN)
+        better = score > best[rows]
+        best[rows[better]], partner[rows[better]] = score[better], centre
+    for rows in walk.large(len(STEPS) - 1):
+        seen[rows] = True  # a second walk compares all of them
+    i = np.flatnonzero(seen)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (walk.id[i], walk.tie[i], best[i], walk.id[partner[i]], walk.tie[partner[i]])],
+                                      names=["id", "tie", "likeness", "a", "a_tie"])
+
+
+PAIR = "a long, a_tie long, b long, b_tie long"
+
+
+def _joining(walk: _Walk) -> pa.RecordBatch:
+    """Alike pairs of two components."""
+    pairs = [(np.zeros(0, int), np.zeros(0, int)), *((i, j) for i, j, _ in walk.neighbours(apart=True))]
+    for rows, centre, _ in walk.centres():
+        rows = rows[walk.component[rows] != walk.component[centre]]
+        pairs.append((rows, np.full(len(rows), centre)))
+    # Nodes that no level could make small are compared exhaustively. One side of a pair of two
+    # components is always outside the node's largest component.
+    for rows in walk.large(len(STEPS) - 1):
+        kinds, which, counts = np.unique(walk.component[rows], return_inverse=True, return_counts=True)
+        for i in rows[which != counts.argmax()]:
+            others = rows[walk.component[rows] != walk.component[i]]
+            others = others[walk.likeness(others, i) >= ESTIMATE]
+            pairs.append((others, np.full(len(others), i)))
+    i, j = map(np.concatenate, zip(*pairs))
+    swap = (walk.id[i] > walk.id[j]) | (walk.id[i] == walk.id[j]) & (walk.tie[i] > walk.tie[j])
+    i, j = np.where(swap, j, i), np.where(swap, i, j)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (walk.id[i], walk.tie[i], walk.id[j], walk.tie[j])],
+                                      names=["a", "a_tie", "b", "b_tie"])
+
+
+def _in_path_order(classes: DataFrame) -> DataFrame:
+    """A row for each document and tree, dealt and sorted by path; equal paths may go to several tasks."""
+    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    path = F.substring("paths", F.col("tree") * STEPS[-1] + 1, F.lit(STEPS[-1]))
+    return (classes.withColumn("tree", tree).select(path.alias("path"), "id", "tie", "component", "sketch")
+            .repartitionByRange("path", "id").sortWithinPartitions("path", "id"))
 
 
 def _links(batches):
@@ -113,53 +210,17 @@ def _links(batches):
             yield part.select(["a", "b"]).filter(pa.array(100 * both >= PERCENT * either))
 
 
-def _node(tree: Column, level: int) -> Column:
-    """Node of a tree that a sketch leads to: its first minwise shingles in that tree."""
-    return F.xxhash64(tree, F.substring("sketch", tree * (4 * DEPTH) + 1, F.lit(4 * level)))
-
-
-def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Likely pairs from all trees, and members of the nodes still large at the last level."""
-    frontier = classes.select("id", "tie", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    pairs = None
-    for level in range(1, DEPTH + 1):
-        placed = frontier.select("id", "tie", "tree", _node(F.col("tree"), level).alias("node"))
-        sizes = placed.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct("id", "tie")).alias("head"))
-        members = stored(placed.join(sizes.filter("size > 1"), "node"))
-        small = (members.filter(F.col("size") <= NODE).join(classes, ["id", "tie"])
-                 .groupBy("node").agg(F.collect_list(F.struct("id", "tie", "sketch")).alias("members"))
-                 .mapInArrow(_node_pairs, PAIR))
-        large = members.filter(F.col("size") > NODE).join(classes, ["id", "tie"])
-        heads = classes.select(F.struct("id", "tie").alias("head"), F.col("sketch").alias("left"))
-        spokes = (large.filter("head.id <> id or head.tie <> tie").join(heads, "head")
-                  .select(F.col("head.id").alias("a"), F.col("head.tie").alias("a_tie"), F.col("id").alias("b"),
-                          F.col("tie").alias("b_tie"), "left", F.col("sketch").alias("right"))
-                  .mapInArrow(_alike, PAIR))
-        found = small.unionByName(spokes)
-        pairs = found if pairs is None else pairs.unionByName(found)
-        frontier = large.select("id", "tie", "sketch", "tree")
-        if not members.filter(F.col("size") > NODE).take(1):
-            break
-    return stored(pairs.groupBy("a", "a_tie", "b", "b_tie").agg(F.max("likeness").alias("likeness"))), large
-
-
-def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough on their full shingle sets."""
-    pairs = stored(pairs.select("a", "a_tie", "b", "b_tie"))
-    needed = pairs.select(F.col("a").alias("id"), F.col("a_tie").alias("tie")).union(pairs.select("b", "b_tie")).distinct()
+def _confirmed(texts: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """(a, b): the given pairs, a stored table, that are similar enough on their full shingle sets."""
+    sides = pairs.select(F.col("a").alias("id"), F.col("a_tie").alias("tie")).union(pairs.select("b", "b_tie"))
+    needed = scratch.store(sides.distinct())  # written first, so that Spark knows its size before it moves any text
     chosen = texts.join(needed, ["id", "tie"], "left_semi")
     left = chosen.select(F.col("id").alias("a"), F.col("tie").alias("a_tie"), F.col("text").alias("text_a"))
     right = chosen.select(F.col("id").alias("b"), F.col("tie").alias("b_tie"), F.col("text").alias("text_b"))
-    return stored(pairs.join(left, ["a", "a_tie"]).join(right, ["b", "b_tie"])
-                  .select("a", "b", "text_a", "text_b").mapInArrow(_links, "a long, b long").distinct())
-
-
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs whose documents are not yet in one component."""
-    def group(side: str) -> DataFrame:
-        return groups.select(F.col("id").alias(side), F.col("component").alias(f"{side}_group"))
-    return (pairs.join(group("a"), "a", "left").join(group("b"), "b", "left")
-            .filter(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")))
+    links = scratch.store(pairs.join(left, ["a", "a_tie"]).join(right, ["b", "b_tie"])
+                          .select("a", "b", "text_a", "text_b").mapInArrow(_links, "a long, b long").distinct())
+    scratch.drop(needed)
+    return links
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,20 +236,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ignored, whatever their names.
     """
     texts = corpus(docs, id_col, text_col).withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(-2**63)))
-    sketches = stored(texts.mapInArrow(_sketches, SKETCH))
+    scratch = Scratch()
+    sketches = scratch.store(texts.mapInArrow(_sketches, SKETCH))
     # Equal sets are one class with its smallest id; only classes take part in the join.
     full = sketches.filter("n > 0")
-    classes = stored(full.groupBy("key1", "key2").agg(F.min(F.struct("id", "tie", "sketch")).alias("c"))
-                     .select("key1", "key2", "c.*"))
-    pairs, crowded = _candidates(classes.select("id", "tie", "sketch"))
-    # First only each document's likeliest link is confirmed: enough to join most groups.
-    likeliest = (pairs.groupBy("b", "b_tie").agg(F.max(F.struct("likeness", "a", "a_tie")).alias("p"))
-                 .select("p.a", "p.a_tie", "b", "b_tie"))
-    links = _confirmed(texts, likeliest)
-    groups = stored(components(links))
-    links = links.unionByName(_confirmed(texts, _apart(pairs, groups)))
-    groups = stored(components(links))
-    links = links.unionByName(_crowded_links(texts, crowded, groups))
+    classes = scratch.store(full.groupBy("key1", "key2").agg(F.min(F.struct("id", "tie", "paths", "sketch")).alias("c"))
+                            .select("key1", "key2", "c.*"))
+    walk = _in_path_order(classes.withColumn("component", F.col("id"))).mapInArrow(_walking(_partners), PARTNER)
+    partners = scratch.store(walk.groupBy("id", "tie").agg(F.max(F.struct("likeness", "a", "a_tie")).alias("p")).select("id", "tie", "p.*"))
+    links = _confirmed(texts, partners.filter("likeness > 0").select("a", "a_tie", F.col("id").alias("b"), F.col("tie").alias("b_tie")), scratch)
+    # The second walk leaves out documents that are like no other.
+    near = (classes.join(partners.select("id", "tie"), ["id", "tie"]).join(components(links), "id", "left")
+            .withColumn("component", F.coalesce("component", "id")))
+    pairs = scratch.store(_in_path_order(scratch.store(near)).mapInArrow(_walking(_joining), PAIR).distinct())
+    links = links.unionByName(_confirmed(texts, pairs, scratch))
     # Equal sets tie their documents together too, as do rows of one id.
     same = full.join(classes.select("key1", "key2", F.col("id").alias("a")), ["key1", "key2"]).select("a", F.col("id").alias("b"))
     groups = components(links.unionByName(same.filter("a <> b")))
@@ -200,55 +261,6 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                       (component == F.col("id")).alias("kept"))
 
 
-def _shingle_rows(batches):
-    for batch in batches:
-        for part in small_parts(batch, "text"):
-            sets = [s.tobytes() for s in shingle_sets(part["text"])]
-            yield pa.RecordBatch.from_arrays([part["id"], part["component"], part["block"], pa.array(sets, pa.binary())],
-                                             names=["id", "component", "block", "shingles"])
-
-
-def _block_links(table: pa.Table) -> pa.Table:
-    """Links between the two blocks of a group, or inside its one block, across components."""
-    ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
-    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-    sizes = np.array([len(s) for s in sets])
-    known, which = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(which, kind="stable")
-    which, row = which[order], row[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, len(known), 4096):
-        a, b = np.searchsorted(which, (low, low + 4096))
-        held = np.zeros((len(sets), 4096), np.float32)
-        held[row[a:b], which[a:b] - low] = 1
-        shared += held @ held.T
-    similar = 100 * shared >= PERCENT * (sizes[:, None] + sizes[None] - shared)
-    i, j = np.nonzero(similar & (component[:, None] < component[None]))
-    if block.min() != block.max():
-        across = block[i] != block[j]  # pairs inside a block are found in its own group
-        i, j = i[across], j[across]
-    return pa.table({"a": pa.array(ids[i]), "b": pa.array(ids[j])})
-
-
-def _crowded_links(texts: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links across components among documents whose nodes stayed large to the last level.
-
-    Such documents share a long passage, yet few are near-copies, so no sketch tells them
-    apart. They are compared exactly, block against block; only links leave a task.
-    """
-    placed = crowded.join(groups, "id", "left").select("node", "id", "tie", F.coalesce("component", "id").alias("component"))
-    several = placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    members = stored(placed.join(several, "node", "left_semi").select("id", "tie", "component").distinct())
-    count = members.count() // BLOCK + 1
-    members = members.withColumn("block", F.pmod(F.xxhash64("id", "tie"), F.lit(count)))
-    sets = stored(texts.join(members, ["id", "tie"]).select("id", "component", "block", "text")
-                  .mapInArrow(_shingle_rows, "id long, component long, block long, shingles binary"))
-    met = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    return stored(met.groupBy(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-                  .applyInArrow(_block_links, "a long, b long"))
-
-
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-copy groups of all documents, with the one document of each group to keep."""
     return near_copies(spark.read.parquet(f"{base_dir}/documents.parquet"))
