@@ -7,8 +7,8 @@ side and lets Spark deal a crowded node to several tasks. A small node is compar
 exhaustively. A larger one is branched further, and its members are also compared with its most
 central one, which joins up a large group of near-copies without forming its pairs.
 
-The trees are walked twice: first for each document's likeliest partner, then for the pairs that
-would still join two groups. Sketches choose the candidates; a link counts only after the full
+The trees are walked a few times for each document's likeliest partner outside its group, then
+once for all pairs that would still join two groups. Sketches choose the candidates; a link counts only after the full
 shingle sets have been compared.
 """
 
@@ -31,12 +31,16 @@ TREES = 12
 DEPTH = 6  # minwise shingles a tree branches by
 NODE = 24  # neighbours in path order that a document is compared with: all others of a node of up to 25
 STEPS = [6, 8, 10, 12, 14, 16]  # bytes of a path down to each level
+ROUNDS = 2  # walks for likeliest partners; each joins most groups that are near-copies of others
 CHUNK = 1 << 16  # rows that a task holds at once
 #: A sketch of 72 minwise shingles estimates a similarity of 0.75 with a deviation of 0.051;
 #: pairs estimated over four deviations lower are not looked at further.
 ESTIMATE = 0.54
 CERTAIN = 0.85  # estimate from which a document rather joins its node's central one than a closer partner
 FACTORS = np.random.default_rng(11).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
+#: For the last walk, sketches are lengthened to 512 shingles, with a deviation of 0.019.
+FINE_ESTIMATE = 0.67
+FINE_FACTORS = np.random.default_rng(12).integers(1, 2**63, 512 - len(FACTORS), dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -81,6 +85,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "tie", "n", "key1", "key2", "paths", "sketch"])
 
 
+def _longer_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The part that lengthens each text's sketch; every text has shingles."""
+    for batch in batches:
+        for part in small_parts(batch, "text"):
+            sets = shingle_sets(part["text"])
+            starts = np.cumsum([0, *map(len, sets[:-1])])
+            shingles = np.concatenate(sets)
+            least = np.stack([np.minimum.reduceat(shingles * f, starts) for f in FINE_FACTORS], axis=1)
+            more = (mixed(least) >> np.uint64(56)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([part["id"], part["tie"], pa.array([row.tobytes() for row in more], pa.binary())],
+                                             names=["id", "tie", "more"])
+
+
 class _Walk:
     """Rows of the trees in path order, and the comparisons that their nodes ask for."""
 
@@ -94,20 +111,25 @@ class _Walk:
             new[1:, level] = (path[1:, :step] != path[:-1, :step]).any(axis=1)
         self.node = np.cumsum(new, axis=0)  # of each row, by level
 
-    def likeness(self, i: np.ndarray, j: np.ndarray | int) -> np.ndarray:
-        return (self.sketch[i] == self.sketch[j]).mean(axis=1)
-
-    def neighbours(self, apart: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(rows, earlier rows, likeness) of alike rows close together in a node; if `apart`, of two components."""
+    def alike(self, i: np.ndarray, j: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """(places, likeness) of the pairs whose sketches are alike, by their first part and then in full."""
+        short = len(FACTORS)
+        likeness = (self.sketch[i, :short] == self.sketch[j, :short]).mean(axis=1)
+        at = np.flatnonzero(likeness >= ESTIMATE)
+        if self.sketch.shape[1] == short:
+            return at, likeness[at]
+        likeness = (self.sketch[i[at]] == self.sketch[j if np.isscalar(j) else j[at]]).mean(axis=1)
+        return at[likeness >= FINE_ESTIMATE], likeness[likeness >= FINE_ESTIMATE]
+
+    def neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(rows, earlier rows, likeness) of alike rows of two components close together in a node."""
         for shift in range(1, NODE + 1):
             i = np.flatnonzero(self.node[shift:, 0] == self.node[:-shift, 0]) + shift
             if not len(i):
                 return
-            if apart:
-                i = i[self.component[i] != self.component[i - shift]]
-            alike = self.likeness(i, i - shift)
-            i, alike = i[alike >= ESTIMATE], alike[alike >= ESTIMATE]
-            yield i, i - shift, alike
+            i = i[self.component[i] != self.component[i - shift]]
+            at, likeness = self.alike(i, i - shift)
+            yield i[at], i[at] - shift, likeness
 
     def large(self, level: int) -> Iterator[np.ndarray]:
         """Rows of each node of a level that holds more than close neighbours."""
@@ -116,16 +138,16 @@ class _Walk:
             yield np.arange(edges[k], edges[k + 1])
 
     def centres(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """(rows, central row, likeness) of the rows of each large node that are like its most central one."""
+        """(rows, central row, likeness) of the rows of each large node like its most central one, in another component."""
         columns = 256 * np.arange(self.sketch.shape[1])
         for level in range(len(STEPS)):
             for rows in self.large(level):
                 counts = np.bincount((self.sketch[rows] + columns).ravel(), minlength=256 * len(columns))
                 usual = counts.reshape(-1, 256).argmax(axis=1)
                 centre = rows[(self.sketch[rows] == usual).sum(axis=1).argmax()]
-                alike = self.likeness(rows, centre)
-                near = (alike >= ESTIMATE) & (rows != centre)
-                yield rows[near], centre, alike[near]
+                rows = rows[self.component[rows] != self.component[centre]]
+                at, likeness = self.alike(rows, centre)
+                yield rows[at], centre, likeness
 
 
 def _walking(found: Callable[[_Walk], pa.RecordBatch]):
@@ -146,10 +168,10 @@ PARTNER = "id long, tie long, likeness double, a long, a_tie long"
 
 
 def _partners(walk: _Walk) -> pa.RecordBatch:
-    """The likeliest partner of each row, or itself where it only is the partner of others."""
+    """The likeliest partner of each row in another component, or itself where it only is the partner of others."""
     size = len(walk.id)
     best, partner, seen = np.zeros(size), np.arange(size), np.zeros(size, bool)
-    for i, j, alike in walk.neighbours(apart=False):
+    for i, j, alike in walk.neighbours():
         seen[i] = seen[j] = True
         swap = (walk.id[i] < walk.id[j]) | (walk.id[i] == walk.id[j]) & (walk.tie[i] < walk.tie[j])
         later, earlier = np.where(swap, j, i), np.where(swap, i, j)
@@ -162,7 +184,7 @@ def _partners(walk: _Walk) -> pa.RecordBatch:
         better = score > best[rows]
         best[rows[better]], partner[rows[better]] = score[better], centre
     for rows in walk.large(len(STEPS) - 1):
-        seen[rows] = True  # a second walk compares all of them
+        seen[rows] = True  # the last walk compares all of them
     i = np.flatnonzero(seen)
     return pa.RecordBatch.from_arrays([pa.array(c) for c in (walk.id[i], walk.tie[i], best[i], walk.id[partner[i]], walk.tie[partner[i]])],
                                       names=["id", "tie", "likeness", "a", "a_tie"])
@@ -173,9 +195,8 @@ PAIR = "a long, a_tie long, b long, b_tie long"
 
 def _joining(walk: _Walk) -> pa.RecordBatch:
     """Alike pairs of two components."""
-    pairs = [(np.zeros(0, int), np.zeros(0, int)), *((i, j) for i, j, _ in walk.neighbours(apart=True))]
+    pairs = [(np.zeros(0, int), np.zeros(0, int)), *((i, j) for i, j, _ in walk.neighbours())]
     for rows, centre, _ in walk.centres():
-        rows = rows[walk.component[rows] != walk.component[centre]]
         pairs.append((rows, np.full(len(rows), centre)))
     # Nodes that no level could make small are compared exhaustively. One side of a pair of two
     # components is always outside the node's largest component.
@@ -183,7 +204,7 @@ def _joining(walk: _Walk) -> pa.RecordBatch:
         kinds, which, counts = np.unique(walk.component[rows], return_inverse=True, return_counts=True)
         for i in rows[which != counts.argmax()]:
             others = rows[walk.component[rows] != walk.component[i]]
-            others = others[walk.likeness(others, i) >= ESTIMATE]
+            others = others[walk.alike(others, i)[0]]
             pairs.append((others, np.full(len(others), i)))
     i, j = map(np.concatenate, zip(*pairs))
     swap = (walk.id[i] > walk.id[j]) | (walk.id[i] == walk.id[j]) & (walk.tie[i] > walk.tie[j])
@@ -211,16 +232,17 @@ def _links(batches):
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
-    """(a, b): the given pairs, a stored table, that are similar enough on their full shingle sets."""
-    sides = pairs.select(F.col("a").alias("id"), F.col("a_tie").alias("tie")).union(pairs.select("b", "b_tie"))
-    needed = scratch.store(sides.distinct())  # written first, so that Spark knows its size before it moves any text
-    chosen = texts.join(needed, ["id", "tie"], "left_semi")
-    left = chosen.select(F.col("id").alias("a"), F.col("tie").alias("a_tie"), F.col("text").alias("text_a"))
-    right = chosen.select(F.col("id").alias("b"), F.col("tie").alias("b_tie"), F.col("text").alias("text_b"))
-    links = scratch.store(pairs.join(left, ["a", "a_tie"]).join(right, ["b", "b_tie"])
-                          .select("a", "b", "text_a", "text_b").mapInArrow(_links, "a long, b long").distinct())
-    scratch.drop(needed)
-    return links
+    """(a, b): the given pairs that are similar enough on their full shingle sets."""
+    left = texts.select(F.col("id").alias("a"), F.col("tie").alias("a_tie"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("id").alias("b"), F.col("tie").alias("b_tie"), F.col("text").alias("text_b"))
+    return scratch.store(pairs.join(left, ["a", "a_tie"]).join(right, ["b", "b_tie"])
+                         .select("a", "b", "text_a", "text_b").mapInArrow(_links, "a long, b long").distinct())
+
+
+def _partner_table(near: DataFrame, scratch: Scratch) -> DataFrame:
+    """(id, tie, likeness, a, a_tie): the likeliest partner over all trees of each document that has or is one."""
+    walk = _in_path_order(near).mapInArrow(_walking(_partners), PARTNER)
+    return scratch.store(walk.groupBy("id", "tie").agg(F.max(F.struct("likeness", "a", "a_tie")).alias("p")).select("id", "tie", "p.*"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,14 +264,23 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     full = sketches.filter("n > 0")
     classes = scratch.store(full.groupBy("key1", "key2").agg(F.min(F.struct("id", "tie", "paths", "sketch")).alias("c"))
                             .select("key1", "key2", "c.*"))
-    walk = _in_path_order(classes.withColumn("component", F.col("id"))).mapInArrow(_walking(_partners), PARTNER)
-    partners = scratch.store(walk.groupBy("id", "tie").agg(F.max(F.struct("likeness", "a", "a_tie")).alias("p")).select("id", "tie", "p.*"))
-    links = _confirmed(texts, partners.filter("likeness > 0").select("a", "a_tie", F.col("id").alias("b"), F.col("tie").alias("b_tie")), scratch)
-    # The second walk leaves out documents that are like no other.
-    near = (classes.join(partners.select("id", "tie"), ["id", "tie"]).join(components(links), "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
-    pairs = scratch.store(_in_path_order(scratch.store(near)).mapInArrow(_walking(_joining), PAIR).distinct())
-    links = links.unionByName(_confirmed(texts, pairs, scratch))
+    near = classes.select("id", "tie", "paths", "sketch", F.col("id").alias("component"))
+    links = None
+    for _ in range(ROUNDS):
+        partners = _partner_table(near, scratch)
+        if links is None:  # documents that are like no other are left out from here on
+            alike = scratch.store(partners.select("id", "tie"))
+            near = scratch.store(near.drop("component").join(alike, ["id", "tie"]))
+            some_texts = scratch.store(texts.join(alike, ["id", "tie"], "left_semi").dropDuplicates(["id", "tie"]))
+        pairs = partners.filter("likeness > 0").select("a", "a_tie", F.col("id").alias("b"), F.col("tie").alias("b_tie"))
+        found = _confirmed(some_texts, pairs, scratch)
+        links = found if links is None else links.unionByName(found)
+        near = (near.drop("component").join(components(links), "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+    longer = some_texts.mapInArrow(_longer_sketches, "id long, tie long, more binary")
+    near = scratch.store(near.join(longer, ["id", "tie"]).withColumn("sketch", F.concat("sketch", "more")).drop("more"))
+    pairs = scratch.store(_in_path_order(near).mapInArrow(_walking(_joining), PAIR).distinct())
+    links = links.unionByName(_confirmed(some_texts, pairs, scratch))
     # Equal sets tie their documents together too, as do rows of one id.
     same = full.join(classes.select("key1", "key2", F.col("id").alias("a")), ["key1", "key2"]).select("a", F.col("id").alias("b"))
     groups = components(links.unionByName(same.filter("a <> b")))
