@@ -57,7 +57,8 @@ def product_recommendations(clean_rows: DataFrame, most: int = RECOMMENDED) -> D
     """Up to `most` products per customer that they never bought, by their likeness to those they did.
 
     Two products are alike by their common customers over the root of the product of their own
-    customers; a product's score is the sum over all products that the customer bought.
+    customers; a product's score is the sum over all products that the customer bought. Purchases
+    are dealt by customer once; scores, which are many more, are summed and ranked where they arise.
     """
     products, bought = _purchases(clean_rows)
     pairs = _bought_together(bought).join(_named(products, "a"), "a").join(_named(products, "b"), "b")
@@ -65,8 +66,13 @@ def product_recommendations(clean_rows: DataFrame, most: int = RECOMMENDED) -> D
     alike = materialize(pairs.select(F.explode(F.array(F.struct(F.col("a").alias("product"), F.col("b").alias("other")),
                                                        F.struct(F.col("b").alias("product"), F.col("a").alias("other")))).alias("pair"),
                                      likeness.alias("likeness")).select("pair.*", "likeness"))
-    scores = bought.join(alike, "product").groupBy("customer_id", F.col("other").alias("product")).agg(F.round(F.sum("likeness"), 6).alias("score"))
-    new = scores.where("score > 0").join(bought, ["customer_id", "product"], "left_anti")
+    # A product meets itself as well, which marks those that a customer has.
+    itself = products.select("product", F.col("product").alias("other"), F.lit(0.0).alias("likeness"))
+    parts = int(clean_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scores = (bought.repartition(parts, "customer_id").join(alike.unionByName(itself), "product")
+              .groupBy("customer_id", F.col("other").alias("product"))
+              .agg(F.round(F.sum("likeness"), 6).alias("score"), F.bool_or(F.col("product") == F.col("other")).alias("has")))
+    new = scores.where("score > 0 and not has")
     # Products are numbered in order of item and category, which settles ties.
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product"))
     return (new.withColumn("item_rank", rank).where(F.col("item_rank") <= most).join(products, "product")
