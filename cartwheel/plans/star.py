@@ -19,6 +19,8 @@ from cartwheel.operators.ordering import first_in_order, materialize, number_row
 SEASONS: list[tuple[int, str, int]] = [(1, "Winter", 1), (2, "Spring", 2), (3, "Summer", 3), (4, "Fall", 4)]
 SEASON_NAMES = [name for _, name, _ in SEASONS]
 SOURCE_ORDER = ["file_name", "line_no"]
+FACT_VALUES = ["purchase_amount_usd", "review_rating", "size", "color", "discount_applied", "promo_code_used",
+               "shipping_type", "payment_method"]
 
 
 def dim_season(spark: SparkSession) -> DataFrame:
@@ -111,11 +113,13 @@ def build_star(clean_rows: DataFrame) -> Star:
     loc = materialize(dim_location(clean_rows))
     seasons = dim_season(spark)
 
-    rows = number_rows(clean_rows.where(season_known(F.col("season"))), SOURCE_ORDER, "transaction_sk")
     season_sk = F.create_map(*[x for sk, name, _ in SEASONS for x in (F.lit(name), F.lit(sk))])
-    rows = rows.withColumn("season_sk", F.element_at(season_sk, F.col("season")))
-    rows = rows.join(prod, ["item_purchased", "category"])
-    rows = rows.join(loc.select(F.col("state").alias("location"), "location_sk"), "location")
+    rows = clean_rows.where(season_known(F.col("season"))).withColumn("season_sk", F.element_at(season_sk, F.col("season")))
+    rows = rows.join(prod, ["item_purchased", "category"], "left")
+    rows = rows.join(loc.select(F.col("state").alias("location"), "location_sk"), "location", "left")
+    # Numbering sorts and writes the rows, so they carry keys instead of names by then.
+    rows = number_rows(rows.select(*SOURCE_ORDER, "customer_id", "product_sk", "location_sk", "season_sk", *FACT_VALUES),
+                       SOURCE_ORDER, "transaction_sk").where("product_sk is not null and location_sk is not null")
     total = cust.agg(F.sum("_rows")).first()[0] or 0
     hot = heavy_keys(cust, ["customer_id"], "_rows", total)
     rows = hot_key_join(rows, cust.select("customer_id", "customer_sk"), ["customer_id"], hot,
