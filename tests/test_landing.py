@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.plans import cleaning
 from cartwheel.schemas import LINE_SCHEMA
 from cartwheel.sources import landing
 
@@ -27,3 +28,9 @@ def test_tasks_hold_a_bounded_number_of_lines(monkeypatch, lines):
     sizes = first.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 400 and len(sizes) > 8
     assert {(r.line_no, r.age) for r in first.collect()} == {(n, n % 50) for n in range(2, 402)}
+
+
+def test_age_groups_of_first_deliveries(monkeypatch, lines):
+    monkeypatch.setattr(landing, "LINES_PER_TASK", 50)
+    monkeypatch.setattr(landing, "BLOCK_LINES", 10)
+    assert {r.age for r in cleaning.age_groups(landing.earliest_copies(lines)).collect()} == set(range(50))
