@@ -5,6 +5,7 @@ import statistics
 
 import numpy as np
 
+from cartwheel.operators.checks import missing_keys, missing_reference_counts
 from cartwheel.operators.joins import hot_key_join
 from cartwheel.operators.ordering import block_offsets, first_in_order, number_rows
 from cartwheel.operators.quantiles import linear_quantiles, medians, value_histogram
@@ -85,3 +86,13 @@ def test_quantiles_of_two_groups_of_many_values(spark):
                                               ["q1", "q2", "q9"]).collect()}
     assert [rows["a"].q1, rows["a"].q2, rows["a"].q9] == list(np.percentile(values, [25, 50, 90]))
     assert [rows["b"].q1, rows["b"].q2, rows["b"].q9] == list(np.percentile([2 * v for v in range(1, 41)], [25, 50, 90]))
+
+
+def test_keys_are_counted_before_they_are_looked_up(spark):
+    """So the rows of a hot key never meet in the join: only its count does."""
+    facts = spark.createDataFrame([(1 if i % 3 else i, 5) for i in range(90)], "a int, b int")
+    keys = spark.createDataFrame([(1,), (3,)], "k int")
+    counts = missing_reference_counts(facts, [("a", keys, "k"), ("b", keys, "k")])
+    assert {tuple(r) for r in counts.collect()} == {("a", 29), ("b", 90)}
+    for looked_up in (counts, missing_keys(facts, "a", keys, "k")):
+        assert "count(1)" not in looked_up._jdf.queryExecution().optimizedPlan().toString()
