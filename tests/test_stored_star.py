@@ -3,7 +3,7 @@
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import appending, cleaning, repair
+from cartwheel.plans import appending, cleaning, repair, validation
 from cartwheel.plans.star_sql import WAREHOUSE_APPEND
 from cartwheel.sources import landing
 from cartwheel.sources.tables import stored_warehouse
@@ -69,3 +69,11 @@ def test_repair_by_hand_and_again(spark):
     again = repair.repaired_warehouse(fixed)
     assert again["dimension_changes"].count() == again["quarantine"].count() == 0
     assert {tuple(r) for r in again["fact_transactions"].collect()} == {tuple(r) for r in fixed["fact_transactions"].collect()}
+
+
+def test_unresolved_keys_joins_counts_not_rows(spark):
+    tables = stored(spark)
+    found = validation.unresolved_keys(tables["fact_transactions"], tables)
+    assert {tuple(r) for r in found.collect()} == {
+        ("customer_sk", 0, 1), ("product_sk", 0, 0), ("location_sk", 1, 0), ("season_sk", 0, 0)}
+    assert "count(1)" not in found._jdf.queryExecution().optimizedPlan().toString()
