@@ -19,6 +19,10 @@ TIER_LABELS = ["Low", "Medium", "High"]
 ENGAGEMENT_EDGES = [-0.01, 33, 66, 100]
 CHURN_EDGES = [-0.01, 33, 66, 125]
 
+# Columns of clean rows that the rollup reads.
+ROLLUP_COLUMNS = ["file_name", "line_no", "customer_id", "purchase_amount_usd", "review_rating", "promo_code_used",
+                  "discount_applied", "previous_purchases", "subscription_status", "frequency_of_purchases"]
+
 # Ratings are summed as whole millionths so the mean does not depend on summation order.
 _MICRO = 1_000_000
 

@@ -5,7 +5,9 @@ import os
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import features
+from cartwheel.plans import cleaning, features
+from cartwheel.sources import landing
+from tests.golden import landing_frames
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -45,3 +47,11 @@ def test_lookup_reports_read_only_their_column(spark, folder):
     plan = _plan(jobs.age_group(spark, folder))
     scans = [line for line in plan.splitlines() if "purchase_lines" in line and "ReadSchema" in line]
     assert scans and all("store_note" not in s and "gender" not in s and "age:bigint" in s for s in scans)
+
+
+def test_stored_columns_equal_those_of_whole_rows(spark):
+    landed = landing.landed_purchases(*landing_frames(spark))
+    columns = [*features.ROLLUP_COLUMNS, "category", "season"]
+    some = cleaning.stored_transactions(landed, columns)
+    assert some.columns == columns
+    assert sorted(map(str, some.collect())) == sorted(map(str, cleaning.stored_transactions(landed).select(*columns).collect()))
