@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import cleaning, features
+from cartwheel.plans import cleaning, dashboard, features
 from cartwheel.sources import landing
 from tests.golden import landing_frames
 
@@ -55,3 +55,15 @@ def test_stored_columns_equal_those_of_whole_rows(spark):
     some = cleaning.stored_transactions(landed, columns)
     assert some.columns == columns
     assert sorted(map(str, some.collect())) == sorted(map(str, cleaning.stored_transactions(landed).select(*columns).collect()))
+
+
+def test_months_without_purchases_need_no_join(spark):
+    """Purchases made up for the test: customer 1 buys in January and April, customer 2 in March."""
+    bought = [("purchases_20250105_a.csv", 2, 1, 10, 3, True, "Weekly"), ("purchases_20250402_a.csv", 2, 1, 5, 9, False, None),
+              ("purchases_20250309_a.csv", 2, 2, 7, 4, False, "Monthly")]
+    rows = spark.createDataFrame(bought, "file_name string, line_no long, customer_id long, purchase_amount_usd long, "
+                                         "previous_purchases long, subscription_status boolean, frequency_of_purchases string")
+    states = dashboard._states_by_month(rows)
+    assert sorted((r.customer_id, r.month.month, r.revenue, r.total_spend, r.previous_purchases, r.freq_ordinal) for r in states.collect()) == [
+        (1, 1, 10, 10, 3, 4), (1, 2, 0, 10, 3, 4), (1, 3, 0, 10, 3, 4), (1, 4, 5, 15, 3, 4), (2, 3, 7, 7, 4, 2), (2, 4, 0, 7, 4, 2)]
+    assert "Join" not in states._jdf.queryExecution().optimizedPlan().toString()
