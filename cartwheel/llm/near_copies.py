@@ -33,6 +33,7 @@ NODE = 24  # neighbours in path order that a document is compared with: all othe
 STEPS = [6, 8, 10, 12, 14, 16]  # bytes of a path down to each level
 ROUNDS = 2  # walks for likeliest partners; each joins most groups that are near-copies of others
 CHUNK = 1 << 16  # rows that a task holds at once
+BITMAP = 1 << 25  # bits, 4 MB, by which documents with likely partners are picked
 #: A sketch of 72 minwise shingles estimates a similarity of 0.75 with a deviation of 0.051;
 #: pairs estimated over four deviations lower are not looked at further.
 ESTIMATE = 0.54
@@ -245,6 +246,23 @@ def _partner_table(near: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(walk.groupBy("id", "tie").agg(F.max(F.struct("likeness", "a", "a_tie")).alias("p")).select("id", "tie", "p.*"))
 
 
+def _of(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """The rows of the given distinct documents, both by id and tie.
+
+    A bitmap of the documents' hashes goes to every task and drops nearly all other rows before the join moves
+    them. It never grows: with a large share of its bits set, the join has more rows to drop itself.
+    """
+    bit = F.pmod(F.xxhash64("id", "tie"), F.lit(BITMAP))
+    bitmap = documents.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
+    at = F.bitmap_bit_position(bit)
+    octet = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (rows.withColumn("_part", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), "_part")
+              .filter(F.getbit(octet, F.pmod(at, F.lit(8)).cast("int")) == 1))
+    # No semi-join: Spark would move it before the bitmap.
+    return likely.select(rows.columns).join(documents, ["id", "tie"])
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by a shingle-set similarity of at least 0.75.
 
@@ -270,8 +288,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         partners = _partner_table(near, scratch)
         if links is None:  # documents that are like no other are left out from here on
             alike = scratch.store(partners.select("id", "tie"))
-            near = scratch.store(near.drop("component").join(alike, ["id", "tie"]))
-            some_texts = scratch.store(texts.join(alike, ["id", "tie"], "left_semi").dropDuplicates(["id", "tie"]))
+            near = scratch.store(_of(near.drop("component"), alike))
+            some_texts = scratch.store(_of(texts, alike).dropDuplicates(["id", "tie"]))
         pairs = partners.filter("likeness > 0").select("a", "a_tie", F.col("id").alias("b"), F.col("tie").alias("b_tie"))
         found = _confirmed(some_texts, pairs, scratch)
         links = found if links is None else links.unionByName(found)

@@ -1,6 +1,7 @@
 import random
 import re
 
+from cartwheel.llm import near_copies as near_copies_module
 from cartwheel.llm.near_copies import near_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -57,3 +58,17 @@ def test_repeated_rows_and_missing_ids(documents):
 
 def test_empty_table(documents):
     assert near_copies(documents([])).count() == 0
+
+
+def test_few_of_many_documents_are_moved(spark):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send to every task
+    try:
+        rows = spark.range(20_000).selectExpr("id", "id % 7 as tie", "repeat('word ', 50) as text")
+        wanted = rows.filter("id % 1000 = 3").select("id", "tie")
+        picked = near_copies_module._of(rows, wanted)
+        assert {r.id for r in picked.collect()} == set(range(3, 20_000, 1000))
+        plan = picked._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join Inner") < plan.index("bitmap_construct_agg") and "LeftSemi" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
